@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
-from metricwatch.operators import history, narrative, profiling, reports, sales, scoring, tuning
+from metricwatch.operators import (history, narrative, profiling, reports, sales, scoring,
+                                   subscriptions, tuning)
 from metricwatch.operators.sales import METRICS
+from metricwatch.plans import alerting, ingest
+from metricwatch.sources import landing
 from metricwatch.session import read_table, store_location
 
 LINES = "invoice_lines"
@@ -313,3 +316,98 @@ def restated_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_changes_after_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.flag_changes(_lines(spark, tables_dir))
+
+
+# Landing drops -------------------------------------------------------------------------------
+
+LANDING = "landing_rows"
+SUBSCRIPTIONS = "alert_subscriptions"
+
+# Mail account the daily alert is sent from when a job is run without settings.
+ALERT_ACCOUNT = "alerts@metricwatch.invalid"
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LANDING)
+
+
+def landing_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.store_latest_deliveries(
+        _landing(spark, tables_dir), store_location(spark, tables_dir, "landing_latest"))
+
+
+def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checked = ingest.store_checked_lines(_landing(spark, tables_dir),
+                                         store_location(spark, tables_dir, "landing"))
+    return landing.valid_lines(checked)
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.quarantined_lines(ingest.checked_lines(_landing(spark, tables_dir)))
+
+
+def landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.merge_landing(_lines(spark, tables_dir), _landing(spark, tables_dir),
+                                store_location(spark, tables_dir, "landing"))
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.parse_timestamps(_landing(spark, tables_dir))
+
+
+def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.profile(_landing(spark, tables_dir))
+
+
+def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _landing(spark, tables_dir)
+    current = landing.latest_delivery_lines(raw)
+    return landing.file_report(raw, current, landing.check_lines(current))
+
+
+# Alerts and subscriptions --------------------------------------------------------------------
+
+def _subscription_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SUBSCRIPTIONS)
+
+
+def current_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.current_versions(_subscription_log(spark, tables_dir))
+
+
+def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = subscriptions.current_versions(_subscription_log(spark, tables_dir)).where("active")
+    return subs.select("subscription_id", *reports.address_columns(
+        F.col("subject"), F.col("sender"), F.col("account"), F.col("recipient"),
+        F.col("transport_ready")))
+
+
+def alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerting.alert_run(_lines(spark, tables_dir), store_location(spark, tables_dir, "alert_run"),
+                              account=ALERT_ACCOUNT)
+
+
+def subscription_alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerting.subscription_alert_run(_lines(spark, tables_dir),
+                                           _subscription_log(spark, tables_dir),
+                                           store_location(spark, tables_dir, "subscriptions"))
+
+
+def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every subscription's alert, then read the stored reports back."""
+    store = store_location(spark, tables_dir, "subscriptions")
+    alerting.subscription_alert_run(_lines(spark, tables_dir), _subscription_log(spark, tables_dir),
+                                    store).collect()
+    return spark.read.parquet(f"{store}/subscription_reports").select("subscription_id", "html")
+
+
+def subscription_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerting.subscription_scores(_lines(spark, tables_dir), _subscription_log(spark, tables_dir))
+
+
+def ingest_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landing drops into the line table, then run the alert job on the result."""
+    merged = ingest.merge_landing(_lines(spark, tables_dir), _landing(spark, tables_dir),
+                                  store_location(spark, tables_dir, "landing"))
+    return alerting.alert_run(merged, store_location(spark, tables_dir, "ingest_and_alert"),
+                              account=ALERT_ACCOUNT)

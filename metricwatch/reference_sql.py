@@ -253,3 +253,110 @@ FLAG_CHANGES_AFTER_LATE_LINES_SQL = f"""
   SELECT day, coalesce(a.any_anomaly, false) AS flagged_as_of, coalesce(b.any_anomaly, false) AS flagged_final
   FROM ({_scored(DAILY_METRICS_AS_OF_SQL)}) a FULL JOIN ({SCORED}) b USING (day)
   WHERE day < DATE '2025-07-01' AND coalesce(a.any_anomaly, false) <> coalesce(b.any_anomaly, false)"""
+
+# Landing drops -------------------------------------------------------------------------------
+
+_TOKENS = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None')"
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}, ' ') IN {_TOKENS})"
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN NOT {_missing(c)} THEN {c} END"
+
+
+_ISO = r"\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d"
+_US = r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d"
+
+
+def _ts(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, '{_ISO}') THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({t}, '{_US}') THEN try_strptime({t}, '%m/%d/%Y %H:%M') END")
+
+
+def _num(c: str, rx: str, typ: str) -> str:
+    t = f"trim({c}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, '{rx}') THEN TRY_CAST({t} AS {typ}) END"
+
+
+_Q = _num("quantity", r"[+-]?\d+", "BIGINT")
+_P = _num("price", r"[+-]?\d+(\.\d+)?", "DOUBLE")
+_CID = (r"CASE WHEN regexp_full_match(trim(customer_id, ' '), '\d+(\.0)?') "
+        r"THEN TRY_CAST(regexp_replace(trim(customer_id, ' '), '\.0$', '') AS BIGINT) END")
+
+_LATEST = """
+  SELECT DISTINCT ON (file_name, line_no) l.*
+  FROM landing_rows l
+  JOIN (SELECT file_name, max(delivered_at) AS delivered_at FROM landing_rows GROUP BY 1) m
+    USING (file_name, delivered_at)
+  ORDER BY file_name, line_no"""
+
+_CHECKED = f"""
+  SELECT file_name, line_no, delivered_at,
+         {_present('invoice')} AS invoice, {_present('stock_code')} AS stock_code,
+         {_present('description')} AS description,
+         CASE WHEN NOT {_missing('quantity')} THEN {_Q} END AS quantity,
+         CASE WHEN NOT {_missing('invoice_date')} THEN {_ts('invoice_date')} END AS invoice_ts,
+         CASE WHEN NOT {_missing('price')} THEN {_P} END AS price,
+         CASE WHEN NOT {_missing('customer_id')} THEN {_CID} END AS customer_id,
+         {_present('country')} AS country,
+         CASE WHEN invoice = 'Invoice' AND invoice_date = 'InvoiceDate' THEN 'header'
+              WHEN NOT {_missing('quantity')} AND {_Q} IS NULL THEN 'bad_quantity'
+              WHEN NOT {_missing('invoice_date')} AND {_ts('invoice_date')} IS NULL THEN 'bad_invoice_date'
+              WHEN NOT {_missing('price')} AND {_P} IS NULL THEN 'bad_price'
+              WHEN NOT {_missing('customer_id')} AND {_CID} IS NULL THEN 'bad_customer_id'
+         END AS reason,
+         quantity AS raw_quantity, invoice_date AS raw_invoice_date, price AS raw_price,
+         customer_id AS raw_customer_id
+  FROM ({_LATEST})"""
+
+LANDING_LATEST_DELIVERY_SQL = _LATEST
+LANDING_INGEST_SQL = f"""
+  SELECT file_name, line_no, delivered_at, invoice, stock_code, description, quantity, invoice_ts,
+         price, customer_id, country FROM ({_CHECKED}) WHERE reason IS NULL"""
+LANDING_QUARANTINE_SQL = f"""
+  SELECT file_name, line_no, reason,
+         CASE reason WHEN 'bad_quantity' THEN raw_quantity WHEN 'bad_invoice_date' THEN raw_invoice_date
+                     WHEN 'bad_price' THEN raw_price WHEN 'bad_customer_id' THEN raw_customer_id END
+           AS raw_value
+  FROM ({_CHECKED}) WHERE reason IS NOT NULL"""
+PARSE_TIMESTAMPS_SQL = f"""
+  SELECT file_name, delivered_at, line_no, invoice_date,
+         CASE WHEN NOT {_missing('invoice_date')} THEN {_ts('invoice_date')} END AS invoice_ts,
+         {_missing('invoice_date')} OR {_ts('invoice_date')} IS NOT NULL AS ok
+  FROM (SELECT DISTINCT ON (file_name, delivered_at, line_no) * FROM landing_rows)"""
+LANDING_PROFILE_SQL = f"""
+  WITH c AS (SELECT count(*) AS n,
+    {', '.join(f"count_if({c} IS NULL) AS {c}_z" for c in ('file_name', 'delivered_at', 'line_no', 'invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price', 'customer_id', 'country'))},
+    {', '.join(f"count_if({_missing(c)}) AS {c}_m" for c in ('file_name', 'invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price', 'customer_id', 'country'))}
+    FROM landing_rows)
+  {' UNION ALL '.join(
+      f"SELECT '{c}' AS column_name, {c}_z::BIGINT AS n_null, {c + '_m' if c not in ('delivered_at', 'line_no') else c + '_z'}::BIGINT AS n_missing, "
+      f"CASE WHEN n > 0 THEN round_even(100.0 * {c + '_m' if c not in ('delivered_at', 'line_no') else c + '_z'} / n, 1) END AS pct_missing FROM c"
+      for c in ('file_name', 'delivered_at', 'line_no', 'invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price', 'customer_id', 'country'))}"""
+LANDING_FILE_REPORT_SQL = f"""
+  WITH d AS (SELECT file_name, count(DISTINCT delivered_at)::BIGINT AS n_deliveries,
+                    max(delivered_at) AS latest_delivered_at FROM landing_rows GROUP BY 1),
+  cur AS (SELECT l.* FROM landing_rows l JOIN d ON l.file_name = d.file_name
+          AND l.delivered_at = d.latest_delivered_at),
+  n AS (SELECT file_name, count(DISTINCT line_no)::BIGINT AS n_lines,
+               (count(*) - count(DISTINCT line_no))::BIGINT AS n_repeated FROM cur GROUP BY 1),
+  v AS (SELECT file_name, count_if(reason IS NULL)::BIGINT AS n_valid,
+               count_if(reason IS NOT NULL)::BIGINT AS n_rejected FROM ({_CHECKED}) GROUP BY 1)
+  SELECT file_name, n_deliveries, latest_delivered_at, n_lines, n_repeated, n_valid, n_rejected
+  FROM d JOIN n USING (file_name) JOIN v USING (file_name)"""
+
+# Subscriptions -------------------------------------------------------------------------------
+
+CURRENT_SUBSCRIPTIONS_SQL = """
+  SELECT * FROM alert_subscriptions
+  QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY updated_at DESC) = 1"""
+ALERT_OUTBOX_SQL = f"""
+  SELECT subscription_id, coalesce(subject, '⚠️ Metric Anomaly Detected') AS subject,
+         coalesce(sender, account) AS sender, recipient,
+         CASE WHEN transport_ready AND recipient IS NOT NULL AND recipient <> '' THEN 'send'
+              ELSE 'preview' END AS route
+  FROM ({CURRENT_SUBSCRIPTIONS_SQL}) WHERE active"""

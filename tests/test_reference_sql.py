@@ -55,6 +55,14 @@ CASES = {
     "daily_metrics_as_of": R.DAILY_METRICS_AS_OF_SQL,
     "restated_days": R.RESTATED_DAYS_SQL,
     "flag_changes_after_late_lines": R.FLAG_CHANGES_AFTER_LATE_LINES_SQL,
+    "landing_latest_delivery": R.LANDING_LATEST_DELIVERY_SQL,
+    "landing_ingest": R.LANDING_INGEST_SQL,
+    "landing_quarantine": R.LANDING_QUARANTINE_SQL,
+    "parse_timestamps": R.PARSE_TIMESTAMPS_SQL,
+    "landing_profile": R.LANDING_PROFILE_SQL,
+    "landing_file_report": R.LANDING_FILE_REPORT_SQL,
+    "current_subscriptions": R.CURRENT_SUBSCRIPTIONS_SQL,
+    "alert_outbox": R.ALERT_OUTBOX_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
