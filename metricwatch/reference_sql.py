@@ -360,3 +360,87 @@ ALERT_OUTBOX_SQL = f"""
          CASE WHEN transport_ready AND recipient IS NOT NULL AND recipient <> '' THEN 'send'
               ELSE 'preview' END AS route
   FROM ({CURRENT_SUBSCRIPTIONS_SQL}) WHERE active"""
+
+LANDING_MERGE_SQL = f"""
+  SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country, loaded_at,
+         NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no FROM invoice_lines
+  UNION ALL
+  SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country,
+         delivered_at AS loaded_at, file_name, line_no FROM ({LANDING_INGEST_SQL})"""
+
+# The streams' final tables equal the batch results over every arrived line.
+DAILY_METRICS_STREAM_SQL = DAILY
+SCORES_STREAM_SQL = SCORED
+COUNTRY_DAILY_STREAM_SQL = DAILY_METRICS_BY_COUNTRY_SQL
+LANDING_STREAM_INGEST_SQL = LANDING_INGEST_SQL
+
+
+def _list_z(m: str) -> str:
+    frame = f"{m}_l[greatest(len({m}_l) - baseline_window + 1, 1):]"
+    return f"""CASE WHEN {m} IS NULL OR list_count({frame}) < 3 THEN NULL
+      WHEN list_min({frame}) < list_max({frame}) AND list_stddev_samp({frame}) > 0
+        THEN ({m} - list_avg({frame})) / list_stddev_samp({frame})
+      WHEN {m} > list_max({frame}) THEN 'inf'::DOUBLE
+      WHEN {m} < list_min({frame}) THEN '-inf'::DOUBLE END"""
+
+
+SUBSCRIPTION_SCORES_SQL = f"""
+  WITH subs AS (SELECT * FROM ({CURRENT_SUBSCRIPTIONS_SQL}) WHERE active),
+  days AS (
+    SELECT s.subscription_id, CAST(l.invoice_ts AS DATE) AS day,
+           coalesce(sum(l.quantity * l.price), 0)::DOUBLE AS revenue,
+           count(DISTINCT l.invoice)::DOUBLE AS orders, coalesce(sum(l.quantity), 0)::DOUBLE AS quantity
+    FROM subs s JOIN invoice_lines l
+      ON s.series_kind = 'overall' OR (s.series_kind = 'country' AND l.country = s.series_value)
+         OR (s.series_kind = 'stock_code' AND l.stock_code = s.series_value)
+    WHERE {_SALE.replace('invoice', 'l.invoice').replace('price', 'l.price')} AND l.invoice_ts IS NOT NULL
+    GROUP BY ALL),
+  framed AS (
+    SELECT d.*, s.baseline_window, s.threshold, list_distinct(s.metrics) AS watched,
+           list(revenue) OVER w AS revenue_l, list(orders) OVER w AS orders_l,
+           list(quantity) OVER w AS quantity_l
+    FROM days d JOIN subs s USING (subscription_id)
+    WINDOW w AS (PARTITION BY subscription_id, dayofweek(day) ORDER BY day
+                 ROWS BETWEEN 64 PRECEDING AND 1 PRECEDING)),
+  scored AS (
+    SELECT *, {_list_z('revenue')} AS revenue_z, {_list_z('orders')} AS orders_z,
+           {_list_z('quantity')} AS quantity_z FROM framed),
+  flagged AS (
+    SELECT *, coalesce(round(abs(revenue_z), 9) >= threshold, false) AS revenue_f,
+           coalesce(round(abs(orders_z), 9) >= threshold, false) AS orders_f,
+           coalesce(round(abs(quantity_z), 9) >= threshold, false) AS quantity_f FROM scored)
+  SELECT subscription_id, day, m AS metric,
+         CASE m WHEN 'revenue' THEN revenue WHEN 'orders' THEN orders ELSE quantity END AS value,
+         CASE m WHEN 'revenue' THEN revenue_z WHEN 'orders' THEN orders_z ELSE quantity_z END AS zscore,
+         CASE m WHEN 'revenue' THEN revenue_f WHEN 'orders' THEN orders_f ELSE quantity_f END AS anomaly,
+         (list_contains(watched, 'revenue') AND revenue_f) OR (list_contains(watched, 'orders') AND orders_f)
+           OR (list_contains(watched, 'quantity') AND quantity_f) AS any_anomaly
+  FROM flagged, unnest(watched) AS t(m)"""
+
+_COLS = ("invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "customer_id",
+         "country", "loaded_at")
+_TYPES = ("string", "string", "string", "bigint", "timestamp_ntz", "double", "bigint", "string",
+          "timestamp")
+
+
+def _pct(c: str) -> str:
+    miss = f"count_if({c} IS NULL OR isnan({c}))" if c == "price" else f"count_if({c} IS NULL)"
+    return f"CASE WHEN count(*) > 0 THEN printf('%.1f', round_even(100.0 * {miss} / count(*), 1)) END"
+
+
+RAW_PROFILE_SQL = " UNION ALL ".join(
+    ["SELECT 'structure' AS section, NULL::VARCHAR AS column_name, 'n_rows' AS measure, "
+     "count(*)::VARCHAR AS value FROM invoice_lines",
+     f"SELECT 'structure', NULL, 'n_columns', '{len(_COLS)}'"]
+    + [f"SELECT 'structure', '{c}', 'position', '{i + 1}' UNION ALL "
+       f"SELECT 'structure', '{c}', 'data_type', '{t}'" for i, (c, t) in enumerate(zip(_COLS, _TYPES))]
+    + [f"SELECT 'missing', '{c}', 'n_missing', "
+       f"{'count_if(price IS NULL OR isnan(price))' if c == 'price' else f'count_if({c} IS NULL)'}::VARCHAR "
+       f"FROM invoice_lines UNION ALL SELECT 'missing', '{c}', 'pct_missing', {_pct(c)} FROM invoice_lines"
+       for c in _COLS]
+    + ["SELECT 'date_range', NULL, 'first_ts', strftime(min(invoice_ts), '%Y-%m-%d %H:%M:%S') FROM invoice_lines",
+       "SELECT 'date_range', NULL, 'last_ts', strftime(max(invoice_ts), '%Y-%m-%d %H:%M:%S') FROM invoice_lines",
+       "SELECT 'quality', NULL, 'negative_quantity', count_if(quantity < 0)::VARCHAR FROM invoice_lines",
+       "SELECT 'quality', NULL, 'cancelled', count_if(starts_with(invoice, 'C'))::VARCHAR FROM invoice_lines",
+       "SELECT 'quality', NULL, 'zero_price', count_if(price = 0)::VARCHAR FROM invoice_lines",
+       "SELECT 'quality', NULL, 'negative_price', count_if(price < 0)::VARCHAR FROM invoice_lines"])

@@ -63,6 +63,9 @@ CASES = {
     "landing_file_report": R.LANDING_FILE_REPORT_SQL,
     "current_subscriptions": R.CURRENT_SUBSCRIPTIONS_SQL,
     "alert_outbox": R.ALERT_OUTBOX_SQL,
+    "landing_merge": R.LANDING_MERGE_SQL,
+    "subscription_scores": R.SUBSCRIPTION_SCORES_SQL,
+    "raw_profile": R.RAW_PROFILE_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
