@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.operators.sales import daily_metrics
+from metricwatch.functions import columns as C
+from metricwatch.operators.sales import daily_metrics, keep_sales
 from metricwatch.operators.scoring import score
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -45,31 +46,65 @@ def daily_metrics_as_of(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CU
     return daily_metrics(lines_as_of(lines, cutoff), keys)
 
 
+def daily_then_and_now(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Daily metrics as of the cutoff and over all lines, from one scan and one aggregation.
+
+    Each (day, invoice) carries its totals over all lines and over the lines loaded by the
+    cutoff; a day or invoice exists as of the cutoff when at least one of its lines was loaded
+    by then. The ``*_as_of`` columns are null for a day that had no such line.
+    """
+    by = F.col("loaded_at") <= _cutoff(cutoff)
+    src = (keep_sales(lines).where(F.col("invoice_ts").isNotNull())
+           .select(C.calendar_day().alias("day"), "invoice", C.revenue_micros().alias("rev"),
+                   "quantity", by.alias("by")))
+    per_invoice = src.groupBy("day", "invoice").agg(
+        F.sum("rev").alias("rev"), F.sum("quantity").alias("qty"),
+        F.sum(F.when(F.col("by"), F.col("rev"))).alias("rev_then"),
+        F.sum(F.when(F.col("by"), F.col("quantity"))).alias("qty_then"),
+        F.count_if(F.col("by")).alias("n_then"))
+    then = F.sum("n_then") > 0
+
+    def money(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("double") / F.lit(float(C.MICROS))
+
+    return per_invoice.groupBy("day").agg(
+        F.when(then, money("rev_then")).alias("revenue_as_of"),
+        F.when(then, F.count(F.when(F.col("n_then") > 0, F.col("invoice")))).alias("orders_as_of"),
+        F.when(then, F.coalesce(F.sum("qty_then"), F.lit(0)).cast("bigint")).alias("quantity_as_of"),
+        money("rev").alias("revenue"),
+        F.count("invoice").alias("orders"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))
+
+
 def restated_days(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Days before the cutoff's UTC date whose metrics changed, or exist on one side only."""
-    before = daily_metrics_as_of(lines, cutoff).select(
-        "day", F.col("revenue").alias("revenue_as_of"), F.col("orders").alias("orders_as_of"),
-        F.col("quantity").alias("quantity_as_of"))
-    now = daily_metrics(lines)
-    day_cut = _cutoff_day(cutoff)
-    joined = (before.where(F.col("day") < day_cut)
-              .join(now.where(F.col("day") < day_cut), "day", "full_outer"))
+    """Days before the cutoff's UTC date whose metrics changed, or exist on one side only.
+
+    Every day with a line loaded by the cutoff also exists over all lines, so the single-pass
+    table holds both sides; a missing earlier side shows as null ``*_as_of`` values.
+    """
+    both = daily_then_and_now(lines, cutoff).where(F.col("day") < _cutoff_day(cutoff))
     changed = (~F.col("revenue_as_of").eqNullSafe(F.col("revenue"))
                | ~F.col("orders_as_of").eqNullSafe(F.col("orders"))
                | ~F.col("quantity_as_of").eqNullSafe(F.col("quantity")))
-    return joined.where(changed).select("day", "revenue_as_of", "orders_as_of", "quantity_as_of",
-                                        "revenue", "orders", "quantity")
+    return both.where(changed).select("day", "revenue_as_of", "orders_as_of", "quantity_as_of",
+                                      "revenue", "orders", "quantity")
 
 
 def flag_changes(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUTOFF,
                  window: int = 8, threshold: float = 2.5) -> DataFrame:
-    """Days before the cutoff's UTC date whose any-metric flag differs once late lines count."""
-    day_cut = _cutoff_day(cutoff)
-    before = score(daily_metrics_as_of(lines, cutoff), window=window, threshold=threshold,
-                   with_weekday_name=False).select("day", F.col("any_anomaly").alias("a"))
-    after = score(daily_metrics(lines), window=window, threshold=threshold,
-                  with_weekday_name=False).select("day", F.col("any_anomaly").alias("b"))
-    joined = before.join(after, "day", "full_outer").where(F.col("day") < day_cut)
+    """Days before the cutoff's UTC date whose any-metric flag differs once late lines count.
+
+    Both daily series come from one pass over the lines; each is scored over its own days
+    (a day without lines by the cutoff is absent from the earlier series, not zero).
+    """
+    both = daily_then_and_now(lines, cutoff)
+    before = score(both.where(F.col("revenue_as_of").isNotNull()).select(
+        "day", F.col("revenue_as_of").alias("revenue"), F.col("orders_as_of").alias("orders"),
+        F.col("quantity_as_of").alias("quantity")),
+        window=window, threshold=threshold, with_weekday_name=False).select("day", F.col("any_anomaly").alias("a"))
+    after = score(both.select("day", "revenue", "orders", "quantity"), window=window,
+                  threshold=threshold, with_weekday_name=False).select("day", F.col("any_anomaly").alias("b"))
+    joined = after.join(before, "day", "left").where(F.col("day") < _cutoff_day(cutoff))
     fa = F.coalesce(F.col("a"), F.lit(False))
     fb = F.coalesce(F.col("b"), F.lit(False))
     return joined.where(fa != fb).select("day", fa.alias("flagged_as_of"), fb.alias("flagged_final"))

@@ -39,18 +39,32 @@ def _frame(keys: Sequence[str], window: int, by_weekday: bool):
     return Window.partitionBy(*part).orderBy("day").rowsBetween(-int(window), -1)
 
 
-def zscore(x: Column, frame, min_history: int = MIN_HISTORY) -> Column:
-    """Score ``x`` against the rows of ``frame``; never NaN.
+_STATS = ("n", "mean", "sd", "lo", "hi")
+
+
+def frame_stats(x: Column, frame, tag: str) -> list[Column]:
+    """Count, mean, sample stddev, min and max of ``x`` over ``frame``, as ``_<stat>_<tag>``.
+
+    Each statistic is one window expression; the score reads the columns, so no aggregate
+    is evaluated twice inside the ``Window`` node.
+    """
+    return [F.count(x).over(frame).alias(f"_n_{tag}"), F.avg(x).over(frame).alias(f"_mean_{tag}"),
+            F.stddev_samp(x).over(frame).alias(f"_sd_{tag}"), F.min(x).over(frame).alias(f"_lo_{tag}"),
+            F.max(x).over(frame).alias(f"_hi_{tag}")]
+
+
+def stat_names(tag: str) -> list[str]:
+    return [f"_{s}_{tag}" for s in _STATS]
+
+
+def zscore_from(x: Column, tag: str, min_history: int = MIN_HISTORY) -> Column:
+    """Score ``x`` from the statistics columns written by ``frame_stats``; never NaN.
 
     Fewer than ``min_history`` non-null frame values, or a null ``x``, give null. A frame with
     spread gives (x - mean) / sample stddev. A flat frame gives +inf above it, -inf below it
     and null when ``x`` equals it, so a change from a constant baseline is always flagged.
     """
-    n = F.count(x).over(frame)
-    mean = F.avg(x).over(frame)
-    sd = F.stddev_samp(x).over(frame)
-    lo = F.min(x).over(frame)
-    hi = F.max(x).over(frame)
+    n, mean, sd, lo, hi = (F.col(c) for c in stat_names(tag))
     return (F.when(x.isNull() | (n < min_history), F.lit(None).cast("double"))
             .when((lo < hi) & (sd > 0), (x - mean) / sd)
             .when(x > hi, F.lit(float("inf")))
@@ -87,15 +101,17 @@ def score(daily: DataFrame, metrics: Sequence[str] = METRICS, *, keys: Sequence[
     metrics = validate(metrics, window, min_history)
     frame = _frame(keys, window, by_weekday)
     cleaned = daily.select("*", *[_clean(m).alias(f"_x_{m}") for m in metrics])
-    zs = [zscore(F.col(f"_x_{m}"), frame, min_history).alias(f"{m}_zscore") for m in metrics]
-    scored = cleaned.select(*daily.columns, *zs)
+    stats = [c for m in metrics for c in frame_stats(F.col(f"_x_{m}"), frame, m)]
+    with_stats = cleaned.select("*", *stats)
+    zs = [zscore_from(F.col(f"_x_{m}"), m, min_history).alias(f"{m}_zscore") for m in metrics]
+    scored = with_stats.select(*daily.columns, *zs)
     out = [F.col(c) for c in daily.columns]
     if with_weekday_name:
         out.append(C.weekday_name("day").alias("day_of_week"))
     for m in metrics:
         out += [F.col(f"{m}_zscore"), flag(f"{m}_zscore", threshold).alias(f"{m}_anomaly")]
-    any_flag = reduce(lambda a, b: a | b, [flag(f"{m}_zscore", threshold) for m in metrics])
-    return scored.select(*out, any_flag.alias("any_anomaly"))
+    any_flag = reduce(lambda a, b: a | b, [F.col(f"{m}_anomaly") for m in metrics])
+    return scored.select(*out).withColumn("any_anomaly", any_flag)
 
 
 def baseline(daily: DataFrame, metric: str = "revenue", *, keys: Sequence[str] = (),
@@ -133,10 +149,12 @@ def multi_window_max_scores(daily: DataFrame, windows: Sequence[int],
     pass answers a whole grid of thresholds. All windows share the same partitioning and
     ordering and plan as one ``Window`` node.
     """
-    cols = []
-    for w in windows:
-        metrics_ok = validate(metrics, w, min_history)
-        frame = _frame(keys, w, True)
-        zs = [F.round(F.abs(zscore(_clean(m), frame, min_history)), 9) for m in metrics_ok]
-        cols.append(F.greatest(*zs).alias(f"max_abs_w{int(w)}"))
-    return daily.select(*keys, "day", *cols)
+    windows = [int(w) for w in windows]
+    metrics = validate(metrics, min(windows), min_history)
+    cleaned = daily.select(*keys, "day", *[_clean(m).alias(f"_x_{m}") for m in metrics])
+    stats = [c for w in windows for m in metrics
+             for c in frame_stats(F.col(f"_x_{m}"), _frame(keys, w, True), f"{m}_w{w}")]
+    with_stats = cleaned.select("*", *stats)
+    cols = [F.greatest(*[F.round(F.abs(zscore_from(F.col(f"_x_{m}"), f"{m}_w{w}", min_history)), 9)
+                         for m in metrics]).alias(f"max_abs_w{w}") for w in windows]
+    return with_stats.select(*keys, "day", *cols)
