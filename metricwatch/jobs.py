@@ -411,3 +411,45 @@ def ingest_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   store_location(spark, tables_dir, "landing"))
     return alerting.alert_run(merged, store_location(spark, tables_dir, "ingest_and_alert"),
                               account=ALERT_ACCOUNT)
+
+
+# Drill-downs ---------------------------------------------------------------------------------
+
+def flag_rate_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekday: days, days flagged by the weekday-aware and by the plain detector.
+
+    A fair detector flags every weekday at a similar rate; the plain rolling baseline tends to
+    flag the quiet weekdays, which is what the weekday-aware frame corrects.
+    """
+    daily = _daily(spark, tables_dir)
+    weekday = scoring.score(daily, METRICS).select("day", "day_of_week", F.col("any_anomaly").alias("w"))
+    plain = scoring.score(daily, METRICS, by_weekday=False, with_weekday_name=False).select(
+        "day", F.col("any_anomaly").alias("p"))
+    return (weekday.join(plain, "day").groupBy("day_of_week").agg(
+        F.count(F.lit(1)).alias("total_days"),
+        F.count_if("w").cast("bigint").alias("flagged_days"),
+        F.count_if("p").cast("bigint").alias("plain_flagged_days"))
+        .select("day_of_week", "total_days", "flagged_days",
+                (F.col("flagged_days") / F.col("total_days")).alias("flag_rate"),
+                "plain_flagged_days",
+                (F.col("plain_flagged_days") / F.col("total_days")).alias("plain_flag_rate")))
+
+
+def flagged_day_top_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For every flagged day, the ``n`` product codes with the most revenue and their share.
+
+    Product revenue per day is aggregated before it meets the flagged days, and the flagged
+    days (one row per day at most) filter it through a semi-join; the top-n is a per-day
+    window over that day's codes only.
+    """
+    lines = _lines(spark, tables_dir)
+    by_code = sales.daily_metrics(lines, ["stock_code"]).select("day", "stock_code", "revenue")
+    flagged = scoring.score(sales.daily_metrics(lines), METRICS).where("any_anomaly").select(
+        "day", F.col("revenue").alias("day_revenue"))
+    picked = by_code.join(flagged, "day")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("revenue").desc(),
+                                                                 F.col("stock_code").asc()))
+    return (picked.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+            .select("day", "rank", "stock_code", "revenue",
+                    F.when(F.col("day_revenue") != 0, F.col("revenue") / F.col("day_revenue"))
+                    .alias("share")))

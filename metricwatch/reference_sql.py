@@ -444,3 +444,17 @@ RAW_PROFILE_SQL = " UNION ALL ".join(
        "SELECT 'quality', NULL, 'cancelled', count_if(starts_with(invoice, 'C'))::VARCHAR FROM invoice_lines",
        "SELECT 'quality', NULL, 'zero_price', count_if(price = 0)::VARCHAR FROM invoice_lines",
        "SELECT 'quality', NULL, 'negative_price', count_if(price < 0)::VARCHAR FROM invoice_lines"])
+
+FLAG_RATE_BY_WEEKDAY_SQL = f"""
+  SELECT a.day_of_week, count(*)::BIGINT AS total_days, count_if(a.any_anomaly)::BIGINT AS flagged_days,
+         count_if(a.any_anomaly) / count(*) AS flag_rate,
+         count_if(b.any_anomaly)::BIGINT AS plain_flagged_days,
+         count_if(b.any_anomaly) / count(*) AS plain_flag_rate
+  FROM ({SCORED}) a JOIN ({_PLAIN}) b USING (day) GROUP BY a.day_of_week"""
+FLAGGED_DAY_TOP_PRODUCTS_SQL = f"""
+  SELECT day, rank::INTEGER AS rank, stock_code, revenue,
+         CASE WHEN day_revenue <> 0 THEN revenue / day_revenue END AS share
+  FROM (SELECT c.day, c.stock_code, c.revenue, f.revenue AS day_revenue,
+               row_number() OVER (PARTITION BY c.day ORDER BY c.revenue DESC, c.stock_code) AS rank
+        FROM ({_daily('stock_code')}) c JOIN ({SCORED}) f ON f.day = c.day AND f.any_anomaly)
+  WHERE rank <= 5"""

@@ -66,6 +66,8 @@ CASES = {
     "landing_merge": R.LANDING_MERGE_SQL,
     "subscription_scores": R.SUBSCRIPTION_SCORES_SQL,
     "raw_profile": R.RAW_PROFILE_SQL,
+    "flag_rate_by_weekday": R.FLAG_RATE_BY_WEEKDAY_SQL,
+    "flagged_day_top_products": R.FLAGGED_DAY_TOP_PRODUCTS_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
