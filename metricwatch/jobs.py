@@ -360,9 +360,7 @@ def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _landing(spark, tables_dir)
-    current = landing.latest_delivery_lines(raw)
-    return landing.file_report(raw, current, landing.check_lines(current))
+    return landing.file_report(_landing(spark, tables_dir))
 
 
 # Alerts and subscriptions --------------------------------------------------------------------

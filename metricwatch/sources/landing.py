@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
-from metricwatch.session import broadcast_if_small
 
 RAW_FIELDS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
               "customer_id", "country")
@@ -26,9 +25,6 @@ BAD_INVOICE_DATE = "bad_invoice_date"
 BAD_PRICE = "bad_price"
 BAD_CUSTOMER_ID = "bad_customer_id"
 
-# Maximum number of files whose latest delivery time is broadcast to the scan tasks.
-MAX_BROADCAST_FILES = 2_000_000
-
 
 def latest_deliveries(landing: DataFrame) -> DataFrame:
     """(file_name, delivered_at) of each file's latest delivery."""
@@ -39,10 +35,11 @@ def latest_delivery_lines(landing: DataFrame) -> DataFrame:
     """One row per (file_name, line_no) of each file's latest delivery, with ``copies``.
 
     Rows equal in file, delivery and line number are copies, so any one of them stands for
-    all. The file list is broadcast only when counting shows it is within bounds; otherwise
-    the semi-join shuffles both sides.
+    all. The per-file latest delivery is a small aggregate; adaptive execution measures it
+    at run time and broadcasts it when it is within the broadcast threshold, and otherwise
+    keeps a shuffle join, so no separate pass is spent sizing it.
     """
-    latest = broadcast_if_small(latest_deliveries(landing), MAX_BROADCAST_FILES)
+    latest = latest_deliveries(landing)
     current = landing.join(latest, ["file_name", "delivered_at"], "left_semi")
     return (current.groupBy("file_name", "delivered_at", "line_no")
             .agg(*[F.any_value(c).alias(c) for c in RAW_FIELDS],
@@ -53,8 +50,11 @@ def _parsed_ok(raw: Column, parsed: Column) -> Column:
     return C.is_missing_text(raw) | parsed.isNotNull()
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Type every counted line and give the reason it is rejected, or null when valid."""
+def check_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type every counted line and give the reason it is rejected, or null when valid.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     q = C.parse_whole_number("quantity")
     ts = C.parse_invoice_date("invoice_date")
     p = C.parse_decimal_number("price")
@@ -73,13 +73,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         F.when(~C.is_missing_text("price"), p).alias("price"),
         F.when(~C.is_missing_text("customer_id"), cid).alias("customer_id"),
         C.present_text("country").alias("country"),
-        reason.alias("reason"),
+        reason.alias("reason"), *keep,
         *[F.col(c).alias(f"_raw_{c}") for c in ("quantity", "invoice_date", "price", "customer_id")])
     raw_value = (F.when(F.col("reason") == BAD_QUANTITY, F.col("_raw_quantity"))
                  .when(F.col("reason") == BAD_INVOICE_DATE, F.col("_raw_invoice_date"))
                  .when(F.col("reason") == BAD_PRICE, F.col("_raw_price"))
                  .when(F.col("reason") == BAD_CUSTOMER_ID, F.col("_raw_customer_id")))
-    return checked.select(*TYPED_COLUMNS, "reason", raw_value.alias("raw_value"))
+    return checked.select(*TYPED_COLUMNS, "reason", raw_value.alias("raw_value"), *keep)
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
@@ -120,21 +120,22 @@ def profile(landing: DataFrame) -> DataFrame:
                     .alias("pct_missing")))
 
 
-def file_report(landing: DataFrame, current: DataFrame, checked: DataFrame) -> DataFrame:
+def file_report(landing: DataFrame) -> DataFrame:
     """Per file: deliveries, latest delivery time, lines, repeats, valid and rejected lines.
 
-    ``current`` is ``latest_delivery_lines(landing)`` and ``checked`` is ``check_lines(current)``.
+    Lines, repeats and verdicts of the latest delivery come from one aggregation over the
+    checked lines; delivery counts from one over the raw rows.
     """
     deliveries = landing.groupBy("file_name").agg(
         F.count_distinct("delivered_at").cast("bigint").alias("n_deliveries"),
         F.max("delivered_at").alias("latest_delivered_at"))
-    lines = current.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated"))
+    checked = check_lines(latest_delivery_lines(landing), keep=("copies",))
     verdicts = checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated"),
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_valid"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("n_rejected"))
-    return (deliveries.join(lines, "file_name").join(verdicts, "file_name")
+    return (deliveries.join(verdicts, "file_name")
             .select("file_name", "n_deliveries", "latest_delivered_at", "n_lines", "n_repeated",
                     "n_valid", "n_rejected"))
 
