@@ -1,23 +1,24 @@
 """Keep the daily metrics and their scores current while invoice lines stream in.
 
-Lines may arrive days or months after their invoice time, and none is dropped for lateness.
-The stream keeps, in Spark's state store, the running revenue and quantity of every
-(series, day, invoice); each micro-batch emits the groups it changed with their new totals
-(update mode). ``foreachBatch`` then upserts them into a stored invoice table partitioned by
-day, recomputes the changed days from it and overwrites just those day partitions of the daily
-table; optionally it rescores the affected weekday rows.
-
-Every write replaces rows by key with absolute totals, so replaying a micro-batch after a
-failure gives the same tables: together with the checkpointed state store and source offsets,
-each arrived line counts exactly once across restarts.
+Lines may arrive days or months after their invoice time, and none is dropped for lateness,
+so no watermark could ever retire per-invoice state. The stream therefore keeps no state in
+executors: each micro-batch aggregates its own lines per (series, day, invoice) and merges
+them, in ``foreachBatch``, into a stored invoice table partitioned by day. Only the day
+partitions the batch touches are rewritten; the daily table's partitions for those days are
+recomputed from them, and optionally the affected weekday rows are rescored.
+
+Stored partial rows carry the id of the micro-batch that wrote them. Rewriting a day first
+drops any rows of the current batch id (left by an attempt that failed before its commit) and
+compacts the earlier batches into one row per invoice, so replaying a micro-batch gives the
+same tables. With the source offsets in the query checkpoint, each arrived line counts
+exactly once across restarts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -40,17 +41,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _overwrite_days(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
 def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Streaming running totals per (keys, day, invoice) of timestamped sale lines."""
+    """Revenue (in millionths) and quantity per (keys, day, invoice) of timestamped sale lines."""
     sales = keep_sales(lines).where(F.col("invoice_ts").isNotNull())
     return (sales.select(*keys, C.calendar_day().alias("day"), "invoice",
                          C.revenue_micros().alias("rev"), "quantity")
@@ -59,8 +56,10 @@ def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_from_invoices(invoices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Daily rows from per-invoice totals; an invoice appears once per (keys, day)."""
-    return invoices.groupBy(*keys, "day").agg(
+    """Daily rows from per-invoice partial totals (several partial rows per invoice allowed)."""
+    per_invoice = invoices.groupBy(*keys, "day", "invoice").agg(
+        F.sum("rev").alias("rev"), F.sum("qty").alias("qty"))
+    return per_invoice.groupBy(*keys, "day").agg(
         (F.coalesce(F.sum("rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
         F.count("invoice").alias("orders"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))
@@ -98,22 +97,26 @@ class DailyUpsert:
         if score:
             scoring.validate(METRICS, window)
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
         ensure_checkpoint_dir(spark)
         inv_path = f"{self.store}/{INVOICE_TABLE}"
         key_cols = [*self.keys, "day", "invoice"]
-        upd = updates.select(*key_cols, "rev", "qty").checkpoint(eager=True)
-        days = upd.select("day").distinct()
+        fresh = (invoice_totals(lines, self.keys).withColumn("batch_id", F.lit(int(batch_id)))
+                 .checkpoint(eager=True))
+        days = fresh.select("day").distinct()
         if days.isEmpty():
             return
         stored = read_if_exists(spark, inv_path)
         if stored is not None:
-            old = stored.join(days, "day", "left_semi").select(*key_cols, "rev", "qty")
-            kept = old.join(upd, _null_safe_keys(old, upd, key_cols), "left_anti")
-            merged = kept.unionByName(upd)
+            earlier = (stored.join(days, "day", "left_semi")
+                       .where(F.col("batch_id") != F.lit(int(batch_id)))
+                       .groupBy(*key_cols)
+                       .agg(F.sum("rev").alias("rev"), F.sum("qty").alias("qty"),
+                            F.max("batch_id").alias("batch_id")))
+            merged = earlier.unionByName(fresh)
         else:
-            merged = upd
+            merged = fresh
         # The merged rows are cut from their lineage before the partitions they were read
         # from are replaced.
         merged = merged.checkpoint(eager=True)
@@ -133,9 +136,9 @@ def start_daily_stream(lines: DataFrame, store: str, checkpoint: str, *, keys: S
     """Start the upsert stream from a streaming DataFrame of invoice lines.
 
     ``store`` receives the ``day_invoices``, ``daily`` and (with ``score``) ``scores`` tables;
-    ``checkpoint`` holds offsets and state so a restarted query resumes where it stopped.
+    ``checkpoint`` holds the source offsets so a restarted query resumes where it stopped.
     """
-    writer = (invoice_totals(lines, keys).writeStream.outputMode("update")
+    writer = (lines.writeStream
               .foreachBatch(DailyUpsert(store, keys, score, window, threshold))
               .option("checkpointLocation", checkpoint))
     if query_name:
