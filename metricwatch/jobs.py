@@ -197,11 +197,13 @@ def weekday_vs_plain_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_extreme_days(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` flagged days with the largest absolute score on any metric (a top-n report)."""
     flagged = narrative.explain(_scored(spark, tables_dir).where("any_anomaly"), METRICS)
-    top = scoring.max_abs_score(METRICS)
+    absolute = {m: F.abs(F.col(f"{m}_zscore")) for m in METRICS}
+    top = F.greatest(*absolute.values())
     metric = None
     for m in METRICS:
-        hit = F.round(F.abs(F.col(f"{m}_zscore")), 9) == F.col("max_abs_zscore")
+        hit = absolute[m] == F.col("max_abs_zscore")
         metric = F.when(hit, F.lit(m)) if metric is None else metric.when(hit, F.lit(m))
     ranked = (flagged.withColumn("max_abs_zscore", top)
               .select("day", "pattern", "max_abs_zscore", metric.alias("metric")))

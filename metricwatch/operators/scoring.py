@@ -135,11 +135,6 @@ def baseline(daily: DataFrame, metric: str = "revenue", *, keys: Sequence[str] =
     )
 
 
-def max_abs_score(metrics: Sequence[str]) -> Column:
-    """Largest rounded |z| over the metrics of a scored row; null when none is scored."""
-    return F.greatest(*[F.round(F.abs(F.col(f"{m}_zscore")), 9) for m in metrics])
-
-
 def multi_window_max_scores(daily: DataFrame, windows: Sequence[int],
                             metrics: Sequence[str] = METRICS, *, keys: Sequence[str] = (),
                             min_history: int = MIN_HISTORY) -> DataFrame:

@@ -167,8 +167,8 @@ MOST_EXTREME_DAYS_SQL = f"""
       SELECT day, pattern, greatest(ra, oa, qa) AS max_abs_zscore,
              CASE WHEN ra = greatest(ra, oa, qa) THEN 'revenue'
                   WHEN oa = greatest(ra, oa, qa) THEN 'orders' ELSE 'quantity' END AS metric
-      FROM (SELECT *, round(abs(revenue_zscore), 9) AS ra, round(abs(orders_zscore), 9) AS oa,
-                   round(abs(quantity_zscore), 9) AS qa FROM ({_PATTERNED}))))
+      FROM (SELECT *, abs(revenue_zscore) AS ra, abs(orders_zscore) AS oa,
+                   abs(quantity_zscore) AS qa FROM ({_PATTERNED}))))
   WHERE rank <= 15"""
 
 
