@@ -4,8 +4,8 @@ Columns are resolved by header name, never by position. Every field is read as t
 missing-value tokens ('', NA, N/A, NULL, null, NaN, nan, None, after trimming spaces) become
 null, and the known columns are then typed with the same parsers as the landing ingest.
 Columns the export carries beyond the known ones ride along as text under snake_case names.
-Quoted fields with doubled quotes are read as one value. ``multi_line`` stays opt-in because
-it makes files unsplittable.
+Quoted fields with doubled quotes are read as one value, and text keeps its surrounding
+spaces. ``multi_line`` stays opt-in because it makes files unsplittable.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ def read_transactions_csv(spark: SparkSession, path: str, *, strict: bool = Fals
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
            .option("multiLine", multi_line).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", False).csv(path))
     cols = []
     for name in raw.columns:
