@@ -107,8 +107,8 @@ def html_escape(c: str | Column) -> Column:
     return col
 
 
-_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
-_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
+_US_TS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d$"
 
 
 def parse_invoice_date(c: str | Column) -> Column:
@@ -118,14 +118,14 @@ def parse_invoice_date(c: str | Column) -> Column:
     or times give null; the result never depends on the session time zone.
     """
     t = F.trim(_col(c))
+    # Once the shape is checked, one split yields every part of either format.
+    parts = F.split(t, r"[-/ :]")
 
-    def part(rx: str, i: int) -> Column:
-        return F.regexp_extract(t, rx, i).cast("int")
+    def part(i: int) -> Column:
+        return F.element_at(parts, i).cast("int")
 
-    iso = F.try_make_timestamp_ntz(part(_ISO_TS, 1), part(_ISO_TS, 2), part(_ISO_TS, 3),
-                                   part(_ISO_TS, 4), part(_ISO_TS, 5), part(_ISO_TS, 6))
-    us = F.try_make_timestamp_ntz(part(_US_TS, 3), part(_US_TS, 1), part(_US_TS, 2),
-                                  part(_US_TS, 4), part(_US_TS, 5), F.lit(0))
+    iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
     return (F.when(t.rlike(_ISO_TS), iso)
             .when(t.rlike(_US_TS), us)
             .otherwise(F.lit(None).cast("timestamp_ntz")))
