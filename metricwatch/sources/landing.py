@@ -123,19 +123,19 @@ def profile(landing: DataFrame) -> DataFrame:
 def file_report(landing: DataFrame) -> DataFrame:
     """Per file: deliveries, latest delivery time, lines, repeats, valid and rejected lines.
 
-    Lines, repeats and verdicts of the latest delivery come from one aggregation over the
+    Lines, repeats and validation outcomes of the latest delivery come from one aggregation over the
     checked lines; delivery counts from one over the raw rows.
     """
     deliveries = landing.groupBy("file_name").agg(
         F.count_distinct("delivered_at").cast("bigint").alias("n_deliveries"),
         F.max("delivered_at").alias("latest_delivered_at"))
     checked = check_lines(latest_delivery_lines(landing), keep=("copies",))
-    verdicts = checked.groupBy("file_name").agg(
+    outcomes = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated"),
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_valid"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("n_rejected"))
-    return (deliveries.join(verdicts, "file_name")
+    return (deliveries.join(outcomes, "file_name")
             .select("file_name", "n_deliveries", "latest_delivered_at", "n_lines", "n_repeated",
                     "n_valid", "n_rejected"))
 
