@@ -435,21 +435,35 @@ def flag_rate_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
                 (F.col("plain_flagged_days") / F.col("total_days")).alias("plain_flag_rate")))
 
 
-def flagged_day_top_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """For every flagged day, the ``n`` product codes with the most revenue and their share.
+def _flagged_day_top(spark: SparkSession, tables_dir: str, key: str, n: int) -> DataFrame:
+    """For every flagged day, the ``n`` values of ``key`` with the most revenue and their share.
 
-    Product revenue per day is aggregated before it meets the flagged days, and the flagged
-    days (one row per day at most) filter it through a semi-join; the top-n is a per-day
-    window over that day's codes only.
+    Revenue per (key, day) is aggregated before it meets the flagged days, and the flagged
+    days (one row per day at most) filter it through a join; the top-n is a per-day window
+    over that day's values only.
     """
     lines = _lines(spark, tables_dir)
-    by_code = sales.daily_metrics(lines, ["stock_code"]).select("day", "stock_code", "revenue")
+    by_key = sales.daily_metrics(lines, [key]).select("day", key, "revenue")
     flagged = scoring.score(sales.daily_metrics(lines), METRICS).where("any_anomaly").select(
         "day", F.col("revenue").alias("day_revenue"))
-    picked = by_code.join(flagged, "day")
+    picked = by_key.join(flagged, "day")
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("revenue").desc(),
-                                                                 F.col("stock_code").asc()))
+                                                                 F.col(key).asc_nulls_last()))
     return (picked.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
-            .select("day", "rank", "stock_code", "revenue",
+            .select("day", "rank", key, "revenue",
                     F.when(F.col("day_revenue") != 0, F.col("revenue") / F.col("day_revenue"))
                     .alias("share")))
+
+
+def flagged_day_top_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The product codes that carried the most revenue on each flagged day."""
+    return _flagged_day_top(spark, tables_dir, "stock_code", n)
+
+
+def flagged_day_top_countries(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The markets that carried the most revenue on each flagged day.
+
+    A spike concentrated in one market points to a large wholesale order; one spread over
+    many markets to a shop-wide cause.
+    """
+    return _flagged_day_top(spark, tables_dir, "country", n)

@@ -451,10 +451,17 @@ FLAG_RATE_BY_WEEKDAY_SQL = f"""
          count_if(b.any_anomaly)::BIGINT AS plain_flagged_days,
          count_if(b.any_anomaly) / count(*) AS plain_flag_rate
   FROM ({SCORED}) a JOIN ({_PLAIN}) b USING (day) GROUP BY a.day_of_week"""
-FLAGGED_DAY_TOP_PRODUCTS_SQL = f"""
-  SELECT day, rank::INTEGER AS rank, stock_code, revenue,
+
+
+def _flagged_top(key: str) -> str:
+    return f"""
+  SELECT day, rank::INTEGER AS rank, {key}, revenue,
          CASE WHEN day_revenue <> 0 THEN revenue / day_revenue END AS share
-  FROM (SELECT c.day, c.stock_code, c.revenue, f.revenue AS day_revenue,
-               row_number() OVER (PARTITION BY c.day ORDER BY c.revenue DESC, c.stock_code) AS rank
-        FROM ({_daily('stock_code')}) c JOIN ({SCORED}) f ON f.day = c.day AND f.any_anomaly)
+  FROM (SELECT c.day, c.{key}, c.revenue, f.revenue AS day_revenue,
+               row_number() OVER (PARTITION BY c.day ORDER BY c.revenue DESC, c.{key} NULLS LAST) AS rank
+        FROM ({_daily(key)}) c JOIN ({SCORED}) f ON f.day = c.day AND f.any_anomaly)
   WHERE rank <= 5"""
+
+
+FLAGGED_DAY_TOP_PRODUCTS_SQL = _flagged_top("stock_code")
+FLAGGED_DAY_TOP_COUNTRIES_SQL = _flagged_top("country")

@@ -123,8 +123,8 @@ def profile(landing: DataFrame) -> DataFrame:
 def file_report(landing: DataFrame) -> DataFrame:
     """Per file: deliveries, latest delivery time, lines, repeats, valid and rejected lines.
 
-    Lines, repeats and validation outcomes of the latest delivery come from one aggregation over the
-    checked lines; delivery counts from one over the raw rows.
+    Lines, repeats and validation outcomes of the latest delivery come from one aggregation
+    over the checked lines; delivery counts from one over the raw rows.
     """
     deliveries = landing.groupBy("file_name").agg(
         F.count_distinct("delivered_at").cast("bigint").alias("n_deliveries"),

@@ -68,6 +68,7 @@ CASES = {
     "raw_profile": R.RAW_PROFILE_SQL,
     "flag_rate_by_weekday": R.FLAG_RATE_BY_WEEKDAY_SQL,
     "flagged_day_top_products": R.FLAGGED_DAY_TOP_PRODUCTS_SQL,
+    "flagged_day_top_countries": R.FLAGGED_DAY_TOP_COUNTRIES_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
