@@ -292,7 +292,7 @@ def quality_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The profile table; the per-issue sample rows are stored beside it for a reviewer."""
+    """The profile table; the per-issue sample rows are stored beside it for a person to inspect."""
     lines = _lines(spark, tables_dir)
     path = store_location(spark, tables_dir, "quality_samples")
     profiling.quality_samples(lines).write.mode("overwrite").parquet(path)

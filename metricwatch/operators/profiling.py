@@ -74,7 +74,7 @@ def quality_counts(df: DataFrame) -> DataFrame:
     return df.agg(*_quality_measures())
 
 
-# Issues shown to a reviewer, with how many sample rows each gets.
+# Issues to show a person, with how many sample rows each gets.
 SAMPLE_ISSUES = (("negative_quantity", "quantity < 0", 3),
                  ("negative_price", "price < 0", 5),
                  ("zero_price", "price = 0", 5))
