@@ -83,20 +83,20 @@ SAMPLE_ISSUES = (("negative_quantity", "quantity < 0", 3),
 def quality_samples(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     """The first few rows of each issue, ordered by time then every other column.
 
-    Each issue is a top-k over its own filter (``TakeOrderedAndProject``), so no task ever
-    holds more than k rows per issue; the three results are tagged and combined.
+    One scan tags each row with the issues it shows; ``row_number() <= k`` per issue is
+    planned with a partial group limit before the shuffle, so every task ships at most k rows
+    per issue and the final ranking sees only those.
     """
     order = [F.col(ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in df.columns if c != ts]
-    parts = []
-    for issue, cond, k in SAMPLE_ISSUES:
-        top = df.where(F.expr(cond)).orderBy(*order).limit(k)
-        w = Window.orderBy(*order)
-        parts.append(top.select(F.lit(issue).alias("issue"),
-                                F.row_number().over(w).cast("int").alias("rank"), *df.columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tags = F.array(*[F.when(F.expr(cond), F.struct(F.lit(issue).alias("issue"), F.lit(k).alias("k")))
+                     for issue, cond, k in SAMPLE_ISSUES])
+    tagged = (df.select("*", F.explode(tags).alias("_t")).where(F.col("_t").isNotNull())
+              .select(F.col("_t.issue").alias("issue"), F.col("_t.k").alias("_k"), *df.columns))
+    rank = F.row_number().over(Window.partitionBy("issue").orderBy(*order))
+    limit = max(k for _, _, k in SAMPLE_ISSUES)
+    return (tagged.withColumn("rank", rank.cast("int"))
+            .where((F.col("rank") <= limit) & (F.col("rank") <= F.col("_k")))
+            .select("issue", "rank", *df.columns))
 
 
 def raw_profile(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
