@@ -301,9 +301,7 @@ def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loader_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
-    daily = sales.daily_metrics(lines)
-    return profiling.loader_preview(lines, daily, sales.row_type_counts(lines),
-                                    sales.stage_counts(lines), profiling.describe(daily))
+    return profiling.loader_preview(sales.row_type_counts(lines), sales.daily_metrics(lines))
 
 
 # Late lines ----------------------------------------------------------------------------------

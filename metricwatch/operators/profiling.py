@@ -173,25 +173,30 @@ def earliest(df: DataFrame, n: int, keys: Sequence[str] = (), order: str = "day"
             .where(F.col("rank") <= n))
 
 
-def loader_preview(lines: DataFrame, daily: DataFrame, type_counts: DataFrame,
-                   stages: DataFrame, described: DataFrame, n_days: int = 10) -> DataFrame:
-    """The loader's check run as (section, item, value) text rows."""
+def loader_preview(type_counts: DataFrame, daily: DataFrame, n_days: int = 10) -> DataFrame:
+    """The loader's check run as (section, item, value) text rows.
+
+    Everything comes from two inputs, the class counts and the daily table: the surviving
+    sale lines are the 'sale' class count and the daily rows are the daily table's size, so
+    the line table is scanned once for each.
+    """
     def txt(c: Column) -> Column:
         return c.cast("string")
 
     types = type_counts.select(F.lit("row_types").alias("section"), F.col("row_type").alias("item"),
                                txt(F.col("n_rows")).alias("value"))
-    st = stages.select(F.inline(F.array(
-        F.struct(F.lit("stages").alias("section"), F.lit("sale_rows").alias("item"),
-                 txt(F.col("sale_rows")).alias("value")),
-        F.struct(F.lit("stages").alias("section"), F.lit("daily_rows").alias("item"),
-                 txt(F.col("daily_rows")).alias("value")))))
+    sale_rows = (type_counts.agg(F.coalesce(F.sum(F.when(F.col("row_type") == "sale", F.col("n_rows"))),
+                                            F.lit(0)).cast("bigint").alias("n"))
+                 .select(F.lit("stages").alias("section"), F.lit("sale_rows").alias("item"),
+                         txt(F.col("n")).alias("value")))
+    daily_rows = daily.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("stages").alias("section"), F.lit("daily_rows").alias("item"), txt(F.col("n")).alias("value"))
     first = earliest(daily, n_days).select(
         F.lit("first_days").alias("section"), F.date_format("day", "yyyy-MM-dd").alias("item"),
         F.concat_ws("|", txt(F.col("revenue")), txt(F.col("orders")), txt(F.col("quantity"))).alias("value"))
     stats = ("n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
-    desc = described.select(F.explode(F.array(*[
+    desc = describe(daily).select(F.explode(F.array(*[
         F.struct(F.lit("describe").alias("section"),
                  F.concat(F.col("metric"), F.lit("." + s)).alias("item"),
                  txt(F.col(s)).alias("value")) for s in stats])).alias("r")).select("r.*")
-    return types.unionByName(st).unionByName(first).unionByName(desc)
+    return types.unionByName(sale_rows).unionByName(daily_rows).unionByName(first).unionByName(desc)

@@ -77,3 +77,17 @@ def test_pattern_counts_sum_to_flagged_days(spark, data_dir, scale):
     tables = f"{data_dir}/{scale}"
     n = sum(r["n_days"] for r in jobs.pattern_counts(spark, tables).collect())
     assert n == jobs.flag_counts(spark, tables).first()["flagged_days"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_loader_preview_agrees_with_its_parts(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    items = {(r["section"], r["item"]): r["value"] for r in jobs.loader_preview(spark, tables).collect()}
+    stages = jobs.stage_counts(spark, tables).first()
+    assert items[("stages", "sale_rows")] == str(stages["sale_rows"])
+    assert items[("stages", "daily_rows")] == str(stages["daily_rows"])
+    first = jobs.first_days(spark, tables).collect()
+    assert [k[1] for k in items if k[0] == "first_days"] == [r["day"].isoformat() for r in first]
+    for r in jobs.describe_daily(spark, tables).collect():
+        for stat in ("mean", "p50", "max"):
+            assert float(items[("describe", f"{r['metric']}.{stat}")]) == pytest.approx(r[stat], rel=1e-9)
