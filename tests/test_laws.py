@@ -91,3 +91,16 @@ def test_loader_preview_agrees_with_its_parts(spark, data_dir, scale):
     for r in jobs.describe_daily(spark, tables).collect():
         for stat in ("mean", "p50", "max"):
             assert float(items[("describe", f"{r['metric']}.{stat}")]) == pytest.approx(r[stat], rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_orders_that_are_part_of_the_result(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    days = [r["day"] for r in jobs.chronological(spark, tables).collect()]
+    assert days == sorted(days) and len(days) == len(set(days))
+    counts = [(r["n_rows"], r["row_type"]) for r in jobs.row_type_counts(spark, tables).collect()]
+    assert counts == sorted(counts, key=lambda c: (-c[0], c[1]))
+    first = [r["day"] for r in jobs.first_days(spark, tables).collect()]
+    assert first == days[:10]
+    ranks = [r["rank"] for r in jobs.most_extreme_days(spark, tables).collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
