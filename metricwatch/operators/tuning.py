@@ -29,15 +29,21 @@ def _key(t: float) -> str:
     return f"{t:.6f}".replace(".", "_").replace("-", "m")
 
 
-def flag_rate_grid(daily: DataFrame, windows: Sequence[int] = GRID_WINDOWS,
-                   thresholds: Sequence[float] = GRID_THRESHOLDS,
-                   metrics: Sequence[str] = METRICS, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per (keys, window, threshold): flagged days, total days and the flag rate."""
+def _grid_counts(daily: DataFrame, windows: Sequence[int], thresholds: Sequence[float],
+                 metrics: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per series: ``total_days`` and one flagged-day count per (window, threshold)."""
     scores = multi_window_max_scores(daily, windows, metrics, keys=keys)
-    counts = scores.groupBy(*keys).agg(
+    return scores.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_days"),
         *[F.count_if(F.col(f"max_abs_w{w}") >= F.lit(float(t))).alias(f"c_{w}_{_key(t)}")
           for w in windows for t in thresholds])
+
+
+def flag_rate_grid(daily: DataFrame, windows: Sequence[int] = GRID_WINDOWS,
+                   thresholds: Sequence[float] = GRID_THRESHOLDS,
+                   metrics: Sequence[str] = METRICS, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per (keys, window, threshold): flagged days, total days and the flag rate."""
+    counts = _grid_counts(daily, windows, thresholds, metrics, keys)
     cells = F.inline(F.array(*[
         F.struct(F.lit(int(w)).alias("baseline_window"), F.lit(float(t)).alias("threshold"),
                  F.col(f"c_{w}_{_key(t)}").cast("bigint").alias("flagged_days"))
@@ -53,14 +59,25 @@ def threshold_for_target_rate(daily: DataFrame, target_rate: float = 0.08,
                               thresholds: Sequence[float] | None = None,
                               metrics: Sequence[str] = METRICS,
                               keys: Sequence[str] = ()) -> DataFrame:
-    """Per window, the smallest candidate threshold whose flag rate is at most the target."""
+    """Per window, the smallest candidate threshold whose flag rate is at most the target.
+
+    All candidate counts come from one aggregation; an ordered ``CASE`` over them picks the
+    first passing threshold, so no grid rows are materialised or joined back.
+    """
     thresholds = sorted(thresholds if thresholds is not None else candidate_thresholds())
-    grid = flag_rate_grid(daily, windows, thresholds, metrics, keys)
-    ok = grid.where(F.col("flag_rate") <= F.lit(float(target_rate)))
-    best = ok.groupBy(*keys, "baseline_window").agg(
-        F.min_by(F.struct("threshold", "flag_rate", "flagged_days"), F.col("threshold")).alias("b"))
-    wins = grid.select(*keys, "baseline_window").distinct()
-    return (wins.join(best, [*keys, "baseline_window"], "left")
-            .select(*keys, "baseline_window", F.col("b.threshold").alias("threshold"),
-                    F.col("b.flag_rate").alias("flag_rate"),
-                    F.col("b.flagged_days").alias("flagged_days")))
+    counts = _grid_counts(daily, windows, thresholds, metrics, keys)
+    total = F.col("total_days")
+    rows = []
+    for w in windows:
+        pick_t = pick_n = None
+        for t in thresholds:
+            n = F.col(f"c_{w}_{_key(t)}")
+            ok = (total > 0) & (n / total <= F.lit(float(target_rate)))
+            pick_t = F.when(ok, F.lit(float(t))) if pick_t is None else pick_t.when(ok, F.lit(float(t)))
+            pick_n = F.when(ok, n) if pick_n is None else pick_n.when(ok, n)
+        rows.append(F.struct(F.lit(int(w)).alias("baseline_window"), pick_t.alias("threshold"),
+                             pick_n.cast("bigint").alias("flagged_days")))
+    return (counts.select(*keys, "total_days", F.inline(F.array(*rows)))
+            .select(*keys, "baseline_window", "threshold",
+                    F.when(F.col("threshold").isNotNull(), F.col("flagged_days") / total).alias("flag_rate"),
+                    "flagged_days"))
