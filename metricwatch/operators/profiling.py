@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from metricwatch.functions import columns as C
 from metricwatch.operators.sales import METRICS
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss"
