@@ -30,13 +30,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the shared folder when only the conf names it."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def store_location(spark: SparkSession, source: str, name: str) -> str:
     """Stable location of table ``name`` derived from the input folder ``source``.
 
@@ -63,3 +56,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing what is there) and read it back.
+
+    Cuts the lineage at a table in the shared folder: a lost executor re-reads the stored
+    rows instead of recomputing them, and reusing one path per purpose keeps the folder from
+    growing with every micro-batch.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.parquet(path)

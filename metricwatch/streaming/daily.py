@@ -26,11 +26,12 @@ from pyspark.errors import AnalysisException
 from metricwatch.functions import columns as C
 from metricwatch.operators import scoring
 from metricwatch.operators.sales import METRICS, keep_sales
-from metricwatch.session import ensure_checkpoint_dir
+from metricwatch.session import stage
 
 INVOICE_TABLE = "day_invoices"
 DAILY_TABLE = "daily"
 SCORES_TABLE = "scores"
+STAGING = "_staging"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -99,11 +100,11 @@ class DailyUpsert:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        ensure_checkpoint_dir(spark)
         inv_path = f"{self.store}/{INVOICE_TABLE}"
+        staging = f"{self.store}/{STAGING}"
         key_cols = [*self.keys, "day", "invoice"]
-        fresh = (invoice_totals(lines, self.keys).withColumn("batch_id", F.lit(int(batch_id)))
-                 .checkpoint(eager=True))
+        fresh = stage(invoice_totals(lines, self.keys).withColumn("batch_id", F.lit(int(batch_id))),
+                      f"{staging}/fresh")
         days = fresh.select("day").distinct()
         if days.isEmpty():
             return
@@ -117,16 +118,15 @@ class DailyUpsert:
             merged = earlier.unionByName(fresh)
         else:
             merged = fresh
-        # The merged rows are cut from their lineage before the partitions they were read
-        # from are replaced.
-        merged = merged.checkpoint(eager=True)
+        # The merged rows are staged before the partitions they were read from are replaced.
+        merged = stage(merged, f"{staging}/merged")
         _overwrite_days(merged, inv_path)
         daily_path = f"{self.store}/{DAILY_TABLE}"
         _overwrite_days(daily_from_invoices(merged, self.keys), daily_path)
         if self.score:
             daily = spark.read.parquet(daily_path).select(*self.keys, "day", "revenue", "orders", "quantity")
             scored = affected_scores(daily, days, self.keys, self.window, self.threshold)
-            _overwrite_days(scored.checkpoint(eager=True), f"{self.store}/{SCORES_TABLE}")
+            _overwrite_days(stage(scored, f"{staging}/scored"), f"{self.store}/{SCORES_TABLE}")
 
 
 def start_daily_stream(lines: DataFrame, store: str, checkpoint: str, *, keys: Sequence[str] = (),

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricwatch.session import ensure_checkpoint_dir
+from metricwatch.session import stage
 from metricwatch.sources import landing as L
 from metricwatch.streaming.daily import read_if_exists
 
 CHECKED_TABLE = "checked"
 DELIVERIES_TABLE = "deliveries"
+STAGING = "_staging"
 BUCKETS = 16
 
 
@@ -44,8 +45,8 @@ class LandingUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        rows = batch.checkpoint(eager=True)
+        staging = f"{self.store}/{STAGING}"
+        rows = stage(batch, f"{staging}/rows")
         incoming = L.latest_deliveries(rows).withColumn("bucket", _bucket(self.buckets))
         deliveries_path = f"{self.store}/{DELIVERIES_TABLE}"
         applied = read_if_exists(spark, deliveries_path)
@@ -55,7 +56,7 @@ class LandingUpsert:
             incoming = (incoming.join(seen, "file_name", "left")
                         .where(F.col("applied_at").isNull() | (F.col("delivered_at") >= F.col("applied_at")))
                         .drop("applied_at"))
-        incoming = incoming.checkpoint(eager=True)
+        incoming = stage(incoming, f"{staging}/incoming")
         if incoming.isEmpty():
             return
         current = rows.join(incoming.select("file_name", "delivered_at"), ["file_name", "delivered_at"],
@@ -68,13 +69,13 @@ class LandingUpsert:
             kept = (stored.join(touched, "bucket", "left_semi")
                     .join(incoming.select("file_name"), "file_name", "left_anti"))
             checked = kept.unionByName(checked)
-        _overwrite_buckets(checked.checkpoint(eager=True), checked_path)
+        _overwrite_buckets(stage(checked, f"{staging}/checked"), checked_path)
         files = incoming.select("file_name", "delivered_at", "bucket")
         if applied is not None:
             files = (applied.join(touched, "bucket", "left_semi")
                      .join(incoming.select("file_name"), "file_name", "left_anti")
                      .unionByName(files))
-        _overwrite_buckets(files.checkpoint(eager=True), deliveries_path)
+        _overwrite_buckets(stage(files, f"{staging}/files"), deliveries_path)
 
 
 def start_landing_stream(landing: DataFrame, store: str, checkpoint: str, *,
