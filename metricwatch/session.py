@@ -11,7 +11,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,16 +47,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when counting proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner shuffles both sides,
-    so nothing that grows with the data is ever shipped whole to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing what is there) and read it back.
 

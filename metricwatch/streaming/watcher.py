@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from metricwatch.functions import columns as C
 from metricwatch.operators import narrative, reports, subscriptions
 from metricwatch.operators.sales import keep_sales
-from metricwatch.session import broadcast_if_small
 from metricwatch.streaming.daily import read_if_exists
 
 CLOSED_TABLE = "closed_days"
@@ -88,15 +87,16 @@ def alerts_for_batch(spark: SparkSession, store: str, log: DataFrame, batch_id:
         return None
     history = history.where(F.col("batch_id") <= batch_id)
     subs = subscriptions.active_subscriptions(log).where(F.col("series_kind") == subscriptions.OVERALL)
-    windows = subscriptions.distinct_windows(subs)
-    if not windows:
+    inputs = subscriptions.plan_inputs(subs)
+    if not inputs.windows:
         return None
     settings = subs.select("subscription_id", "series_kind", "metric_list", "baseline_window", "threshold")
+    if inputs.count is not None:
+        settings = F.broadcast(settings)
     daily = (history.select("day", "revenue", "orders", "quantity", "batch_id",
                             F.lit(subscriptions.OVERALL).alias("series_kind"))
-             .join(broadcast_if_small(settings, subscriptions.MAX_BROADCAST_SUBSCRIPTIONS), "series_kind")
-             .drop("series_kind"))
-    scored = subscriptions.score_subscriptions(daily, windows)
+             .join(settings, "series_kind").drop("series_kind"))
+    scored = subscriptions.score_subscriptions(daily, inputs.windows)
     fresh = scored.where(F.col("batch_id") == batch_id)
     parts = (reports.report_parts(narrative.explain(fresh, F.col("metric_list")), ["subscription_id"])
              .where(F.col("flagged_days") > 0))
