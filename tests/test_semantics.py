@@ -275,3 +275,16 @@ def test_plan_has_one_window_and_no_python(spark, data_dir):
 
 def test_data_dir_is_given():
     assert os.environ["TEST_DATA_DIR"]
+
+
+@pytest.mark.parametrize("metrics", [["revenue", "orders", "quantity"], ["quantity", "revenue"], ["orders"]])
+def test_fixed_and_per_row_metric_lists_explain_alike(spark, data_dir, metrics):
+    from metricwatch import jobs
+    scored = jobs.detect_all_metrics(spark, f"{data_dir}/sf0.001")
+    cols = ["day", "flagged_metrics", "pattern", "summary"]
+    fixed = narrative.explain(scored, metrics).select(*cols)
+    per_row = narrative.explain(scored.withColumn("m", F.array(*[F.lit(m) for m in metrics])),
+                                F.col("m")).select(*cols)
+    assert sorted(fixed.collect()) == sorted(per_row.collect())
+    a = narrative.metric_directions(scored.where("any_anomaly"), metrics).collect()
+    assert all(r["metric"] in metrics for r in a)
