@@ -396,7 +396,9 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = store_location(spark, tables_dir, "subscriptions")
     alerting.subscription_alert_run(_lines(spark, tables_dir), _subscription_log(spark, tables_dir),
                                     store).collect()
-    return spark.read.parquet(f"{store}/subscription_reports").select("subscription_id", "html")
+    # Folder names carry the id as text; it is read back as the table's bigint.
+    return spark.read.parquet(f"{store}/subscription_reports").select(
+        F.col("subscription_id").cast("bigint").alias("subscription_id"), "html")
 
 
 def subscription_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

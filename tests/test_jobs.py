@@ -96,3 +96,13 @@ def test_scores_match_brute_force(spark, values, window):
             assert g == w
         else:
             assert g == pytest.approx(w, rel=1e-9, abs=1e-9)
+
+
+def test_alert_run_per_market(spark, data_dir, store):
+    from metricwatch.operators import sales
+    lines = read_table(spark, f"{data_dir}/sf0.001", "invoice_lines")
+    rows = alerting.alert_run(lines, store, account="acct@example.invalid", keys=["country"]).collect()
+    daily = sales.daily_metrics(lines, ["country"]).groupBy("country").count().collect()
+    assert {r["country"]: r["total_days"] for r in rows} == {r["country"]: r["count"] for r in daily}
+    assert all(r["html"].startswith("<!DOCTYPE html>") for r in rows)
+    assert spark.read.parquet(f"{store}/report").count() == len(rows)
