@@ -18,7 +18,7 @@ from metricwatch.operators import (history, narrative, profiling, reports, sales
 from metricwatch.operators.sales import METRICS
 from metricwatch.plans import alerting, ingest
 from metricwatch.sources import landing
-from metricwatch.session import read_table, store_location
+from metricwatch.session import read_table, stage, store_location
 
 LINES = "invoice_lines"
 
@@ -300,8 +300,10 @@ def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loader_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loader's check run; the daily table is stored once and every daily section reads it."""
     lines = _lines(spark, tables_dir)
-    return profiling.loader_preview(sales.row_type_counts(lines), sales.daily_metrics(lines))
+    daily = stage(sales.daily_metrics(lines), store_location(spark, tables_dir, "loader_daily"))
+    return profiling.loader_preview(sales.row_type_counts(lines), daily)
 
 
 # Late lines ----------------------------------------------------------------------------------

@@ -94,17 +94,24 @@ def flag_changes(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUTOFF,
                  window: int = 8, threshold: float = 2.5) -> DataFrame:
     """Days before the cutoff's UTC date whose any-metric flag differs once late lines count.
 
-    Both daily series come from one pass over the lines; each is scored over its own days
-    (a day without lines by the cutoff is absent from the earlier series, not zero).
+    Both daily series come from one pass over the lines and are scored together as two keyed
+    series, so the plan has one scan and one ``Window`` node. A day without lines by the
+    cutoff is absent from the earlier series (not zero) and counts as not flagged there.
     """
     both = daily_then_and_now(lines, cutoff)
-    before = score(both.where(F.col("revenue_as_of").isNotNull()).select(
-        "day", F.col("revenue_as_of").alias("revenue"), F.col("orders_as_of").alias("orders"),
-        F.col("quantity_as_of").alias("quantity")),
-        window=window, threshold=threshold, with_weekday_name=False).select("day", F.col("any_anomaly").alias("a"))
-    after = score(both.select("day", "revenue", "orders", "quantity"), window=window,
-                  threshold=threshold, with_weekday_name=False).select("day", F.col("any_anomaly").alias("b"))
-    joined = after.join(before, "day", "left").where(F.col("day") < _cutoff_day(cutoff))
-    fa = F.coalesce(F.col("a"), F.lit(False))
-    fb = F.coalesce(F.col("b"), F.lit(False))
-    return joined.where(fa != fb).select("day", fa.alias("flagged_as_of"), fb.alias("flagged_final"))
+    sides = F.array(
+        F.struct(F.lit("as_of").alias("side"), F.col("revenue_as_of").alias("revenue"),
+                 F.col("orders_as_of").alias("orders"), F.col("quantity_as_of").alias("quantity")),
+        F.struct(F.lit("final").alias("side"), F.col("revenue").alias("revenue"),
+                 F.col("orders").alias("orders"), F.col("quantity").alias("quantity")))
+    stacked = (both.select("day", F.explode(sides).alias("s"))
+               .select("day", "s.side", "s.revenue", "s.orders", "s.quantity")
+               .where(F.col("revenue").isNotNull()))
+    scored = score(stacked, keys=["side"], window=window, threshold=threshold,
+                   with_weekday_name=False)
+    flags = (scored.where(F.col("day") < _cutoff_day(cutoff)).groupBy("day").agg(
+        F.coalesce(F.max(F.when(F.col("side") == "as_of", F.col("any_anomaly"))), F.lit(False))
+        .alias("flagged_as_of"),
+        F.coalesce(F.max(F.when(F.col("side") == "final", F.col("any_anomaly"))), F.lit(False))
+        .alias("flagged_final")))
+    return flags.where(F.col("flagged_as_of") != F.col("flagged_final"))
