@@ -440,13 +440,14 @@ def flag_rate_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _flagged_day_top(spark: SparkSession, tables_dir: str, key: str, n: int) -> DataFrame:
     """For every flagged day, the ``n`` values of ``key`` with the most revenue and their share.
 
-    Revenue per (key, day) is aggregated before it meets the flagged days, and the flagged
-    days (one row per day at most) filter it through a join; the top-n is a per-day window
-    over that day's values only.
+    Both the per-key revenue and the overall series that decides which days are flagged are
+    rolled up from per-(day, key, invoice) totals; the flagged days (one row per day at most)
+    filter the per-key rows through a join, and the top-n is a per-day window over that
+    day's values only.
     """
-    lines = _lines(spark, tables_dir)
-    by_key = sales.daily_metrics(lines, [key]).select("day", key, "revenue")
-    flagged = scoring.score(sales.daily_metrics(lines), METRICS).where("any_anomaly").select(
+    totals = sales.invoice_totals(_lines(spark, tables_dir), [key])
+    by_key = sales.daily_from_invoices(totals, [key]).select("day", key, "revenue")
+    flagged = scoring.score(sales.daily_from_invoices(totals), METRICS).where("any_anomaly").select(
         "day", F.col("revenue").alias("day_revenue"))
     picked = by_key.join(flagged, "day")
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("revenue").desc(),

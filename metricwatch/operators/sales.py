@@ -95,3 +95,32 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     sales = keep_sales(lines).select(C.calendar_day().alias("day"))
     return sales.agg(F.count(F.lit(1)).alias("sale_rows"),
                      F.count_distinct("day").cast("bigint").alias("daily_rows"))
+
+
+def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Revenue (in millionths) and quantity per (keys, day, invoice) of timestamped sale lines.
+
+    The common first step of every daily series: several series can be derived from one
+    such table, so the line table is read and shuffled once for all of them.
+    """
+    keys = list(keys)
+    src = keep_sales(lines).where(F.col("invoice_ts").isNotNull())
+    return (src.select(*keys, C.calendar_day().alias("day"), "invoice",
+                       C.revenue_micros().alias("rev"), "quantity")
+            .groupBy(*keys, "day", "invoice")
+            .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
+
+
+def daily_from_invoices(invoices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Daily rows from per-invoice totals (several partial rows per invoice allowed).
+
+    ``keys`` may be any subset of the keys the totals were built with; coarser series merge
+    the finer invoice totals first, so distinct orders stay exact.
+    """
+    keys = list(keys)
+    per_invoice = invoices.groupBy(*keys, "day", "invoice").agg(
+        F.sum("rev").alias("rev"), F.sum("qty").alias("qty"))
+    return per_invoice.groupBy(*keys, "day").agg(
+        (F.coalesce(F.sum("rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
+        F.count("invoice").alias("orders"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))

@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 
 from metricwatch.functions import columns as C
 from metricwatch.operators import scoring
-from metricwatch.operators.sales import METRICS, keep_sales
+from metricwatch.operators.sales import METRICS, daily_from_invoices, invoice_totals
 from metricwatch.session import stage
 
 INVOICE_TABLE = "day_invoices"
@@ -47,25 +47,6 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
-def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue (in millionths) and quantity per (keys, day, invoice) of timestamped sale lines."""
-    sales = keep_sales(lines).where(F.col("invoice_ts").isNotNull())
-    return (sales.select(*keys, C.calendar_day().alias("day"), "invoice",
-                         C.revenue_micros().alias("rev"), "quantity")
-            .groupBy(*keys, "day", "invoice")
-            .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
-
-
-def daily_from_invoices(invoices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Daily rows from per-invoice partial totals (several partial rows per invoice allowed)."""
-    per_invoice = invoices.groupBy(*keys, "day", "invoice").agg(
-        F.sum("rev").alias("rev"), F.sum("qty").alias("qty"))
-    return per_invoice.groupBy(*keys, "day").agg(
-        (F.coalesce(F.sum("rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
-        F.count("invoice").alias("orders"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))
-
-
 def affected_scores(daily: DataFrame, changed_days: DataFrame, keys: Sequence[str],
                     window: int, threshold: float) -> DataFrame:
     """Scored rows of every day whose score a change can reach.

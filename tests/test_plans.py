@@ -39,9 +39,12 @@ def _count(plan: str, node: str) -> int:
 
 @pytest.mark.parametrize("name", ["restated_days", "raw_profile", "quality_samples",
                                   "flag_changes_after_late_lines", "detect_all_metrics",
-                                  "subscription_scores", "loader_preview"])
+                                  "subscription_scores", "loader_preview", "weekday_vs_plain_flags",
+                                  "flag_rate_by_weekday", "detector_preview", "most_extreme_days",
+                                  "threshold_for_target_rate", "alert_report", "flagged_day_top_products"])
 def test_jobs_scan_the_line_table_a_bounded_number_of_times(spark, data_dir, name):
-    expected = {"loader_preview": 2}.get(name, 1)
+    # The product drill-down reads the lines at two grains (product-day and day).
+    expected = {"loader_preview": 2, "flagged_day_top_products": 2}.get(name, 1)
     assert 1 <= _line_table_scans(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")) <= expected
 
 
