@@ -1,7 +1,7 @@
 """Remove long word passages that an earlier document already has.
 
 Windows of 13 words are the edges of a word-level de Bruijn graph. Consecutive windows that
-share their least 5-word hash form a path; equal paths meet under that hash, so one shuffle
+share their least 4-word hash form a path; equal paths meet under that hash, so one shuffle
 finds for every edge the first document that has it:
 
 1. Each task cuts its documents into paths. Of equal paths it keeps the one in the smallest
@@ -30,8 +30,8 @@ from metricwatch.session import read_table
 
 WINDOW = 13
 PARTS = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")  # a word and what is before it
-SEED_WORDS = 5
-EDGE_BYTES = 6
+SEED_WORDS = 4
+EDGE_BYTES = 5
 WORDS_AT_ONCE = 1 << 20
 PATHS = pa.schema({"meet": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(),
                    "windows": pa.int32(), "edges": pa.binary()})
