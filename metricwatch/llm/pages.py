@@ -130,9 +130,14 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, int]], neighbour: list[str]) -> str:
-    """The lines that are left once template lines are deleted."""
+    """The lines that are left once template lines are deleted.
+
+    A page that has no line of its own is a copy, which tells nothing about the template.
+    """
     loose = [n for n, (_, part) in enumerate(lines) if part != ARTICLE]
     shared = {loose[k] for k in common_lines([lines[n][0] for n in loose], neighbour)}
+    if len(shared) == len(loose):
+        shared = set()
     left = [(line, part) for n, (line, part) in enumerate(lines) if n not in shared and part != TEMPLATE]
     articles = [line for line, part in left if part == ARTICLE]
     return "\n".join(articles or [line for line, _ in left])
