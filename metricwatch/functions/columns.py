@@ -20,7 +20,6 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
 # Revenue is summed in integer millionths of the currency unit, so a daily total does not
 # depend on the order in which partitions are combined.
-MICROS = 1_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -59,9 +58,12 @@ def line_revenue(quantity: str | Column = "quantity", price: str | Column = "pri
     return _col(quantity).cast("double") * _col(price).cast("double")
 
 
-def revenue_micros(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
-    """Line revenue in integer millionths, the exact summable form of ``line_revenue``."""
-    return F.round(line_revenue(quantity, price) * F.lit(float(MICROS))).cast("bigint")
+def exact_revenue(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
+    """Line revenue as a decimal with twelve places, so that sums don't depend on the order.
+
+    A price that is no number, infinite or beyond 26 digits counts as missing.
+    """
+    return line_revenue(quantity, price).try_cast("decimal(38,12)")
 
 
 def calendar_day(ts: str | Column = "invoice_ts") -> Column:
@@ -107,8 +109,8 @@ def html_escape(c: str | Column) -> Column:
     return col
 
 
-_ISO_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
-_US_TS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"
+_US_TS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d\z"
 
 
 def parse_invoice_date(c: str | Column) -> Column:
@@ -134,16 +136,16 @@ def parse_invoice_date(c: str | Column) -> Column:
 def parse_whole_number(c: str | Column) -> Column:
     """Optional sign and digits after trimming, as bigint; null when it does not parse."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("bigint"))
 
 
 def parse_decimal_number(c: str | Column) -> Column:
     """Optional sign, digits, optional '.' and digits after trimming, as double."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?\d+(\.\d+)?$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?\d+(\.\d+)?\z"), t.try_cast("double"))
 
 
 def parse_customer_id(c: str | Column) -> Column:
     """Digits with an optional '.0' suffix after trimming, as bigint."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^\d+(\.0)?$"), F.regexp_replace(t, r"\.0$", "").try_cast("bigint"))
+    return F.when(t.rlike(r"^\d+(\.0)?\z"), F.regexp_replace(t, r"\.0$", "").try_cast("bigint"))

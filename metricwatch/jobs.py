@@ -3,8 +3,7 @@
 Each job takes a ``SparkSession`` and the folder holding ``invoice_lines.parquet`` (and, where
 needed, ``landing_rows.parquet`` and ``alert_subscriptions.parquet``) and returns a lazy
 DataFrame. Jobs that store tables write them under the shared folder named by
-``spark.checkpoint.dir``, in a location derived from the input folder, so reruns replace
-rather than duplicate.
+``spark.checkpoint.dir``, each run in a location of its own, so earlier results stay readable.
 """
 
 from __future__ import annotations
@@ -397,7 +396,7 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every subscription's alert, then read the stored reports back."""
     store = store_location(spark, tables_dir, "subscriptions")
     alerting.subscription_alert_run(_lines(spark, tables_dir), _subscription_log(spark, tables_dir),
-                                    store).collect()
+                                    store)
     # Folder names carry the id as text; it is read back as the table's bigint.
     return spark.read.parquet(f"{store}/subscription_reports").select(
         F.col("subscription_id").cast("bigint").alias("subscription_id"), "html")

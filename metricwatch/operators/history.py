@@ -55,7 +55,7 @@ def daily_then_and_now(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUT
     """
     by = F.col("loaded_at") <= _cutoff(cutoff)
     src = (keep_sales(lines).where(F.col("invoice_ts").isNotNull())
-           .select(C.calendar_day().alias("day"), "invoice", C.revenue_micros().alias("rev"),
+           .select(C.calendar_day().alias("day"), "invoice", C.exact_revenue().alias("rev"),
                    "quantity", by.alias("by")))
     per_invoice = src.groupBy("day", "invoice").agg(
         F.sum("rev").alias("rev"), F.sum("quantity").alias("qty"),
@@ -65,7 +65,7 @@ def daily_then_and_now(lines: DataFrame, cutoff: dt.datetime | str = DEFAULT_CUT
     then = F.sum("n_then") > 0
 
     def money(c: str) -> Column:
-        return F.coalesce(F.sum(c), F.lit(0)).cast("double") / F.lit(float(C.MICROS))
+        return F.coalesce(F.sum(c), F.lit(0)).cast("double")
 
     return per_invoice.groupBy("day").agg(
         F.when(then, money("rev_then")).alias("revenue_as_of"),

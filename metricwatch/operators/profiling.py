@@ -15,7 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from metricwatch.operators.sales import METRICS
 
-TS_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -98,6 +97,11 @@ def quality_samples(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
             .select("issue", "rank", *df.columns))
 
 
+def _clock_text(c: str) -> Column:
+    """yyyy-MM-dd HH:mm:ss as the clock showed it, with no zone conversion."""
+    return F.substring(F.col(c).cast("string"), 1, 19)
+
+
 def raw_profile(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     """Structure, missing values, date range and quality counts as one long text table.
 
@@ -124,8 +128,8 @@ def raw_profile(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
         rows.append(row("missing", c, "n_missing", F.col(f"_m{i}")))
         pct = _half_even_pct(F.col(f"_m{i}"), F.col("_n"))
         rows.append(row("missing", c, "pct_missing", F.format_number(pct, 1)))
-    rows.append(row("date_range", None, "first_ts", F.date_format("_first", TS_TEXT)))
-    rows.append(row("date_range", None, "last_ts", F.date_format("_last", TS_TEXT)))
+    rows.append(row("date_range", None, "first_ts", _clock_text("_first")))
+    rows.append(row("date_range", None, "last_ts", _clock_text("_last")))
     for q in ("negative_quantity", "cancelled", "zero_price", "negative_price"):
         rows.append(row("quality", None, q, F.col(q)))
     return one.select(F.inline(F.array(*rows)))

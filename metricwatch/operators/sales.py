@@ -59,7 +59,7 @@ def daily_metrics(lines: DataFrame, keys: Sequence[str] = (), *, approx_orders:
         *keys,
         C.calendar_day().alias("day"),
         F.col("invoice"),
-        C.revenue_micros().alias("_rev"),
+        C.exact_revenue().alias("_rev"),
         F.col("quantity"),
     )
     if approx_orders:
@@ -68,7 +68,7 @@ def daily_metrics(lines: DataFrame, keys: Sequence[str] = (), *, approx_orders:
     else:
         orders = F.count_distinct("invoice")
     return src.groupBy(*keys, "day").agg(
-        (F.coalesce(F.sum("_rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
+        (F.coalesce(F.sum("_rev"), F.lit(0)).cast("double")).alias("revenue"),
         orders.cast("bigint").alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
     )
@@ -98,7 +98,7 @@ def stage_counts(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue (in millionths) and quantity per (keys, day, invoice) of timestamped sale lines.
+    """Exact revenue and quantity per (keys, day, invoice) of timestamped sale lines.
 
     The common first step of every daily series: several series can be derived from one
     such table, so the line table is read and shuffled once for all of them.
@@ -106,7 +106,7 @@ def invoice_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     keys = list(keys)
     src = keep_sales(lines).where(F.col("invoice_ts").isNotNull())
     return (src.select(*keys, C.calendar_day().alias("day"), "invoice",
-                       C.revenue_micros().alias("rev"), "quantity")
+                       C.exact_revenue().alias("rev"), "quantity")
             .groupBy(*keys, "day", "invoice")
             .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
 
@@ -121,6 +121,6 @@ def daily_from_invoices(invoices: DataFrame, keys: Sequence[str] = ()) -> DataFr
     per_invoice = invoices.groupBy(*keys, "day", "invoice").agg(
         F.sum("rev").alias("rev"), F.sum("qty").alias("qty"))
     return per_invoice.groupBy(*keys, "day").agg(
-        (F.coalesce(F.sum("rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
+        (F.coalesce(F.sum("rev"), F.lit(0)).cast("double")).alias("revenue"),
         F.count("invoice").alias("orders"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))

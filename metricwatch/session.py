@@ -8,7 +8,7 @@ error, and the caller decides where the folder is.
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +30,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def store_location(spark: SparkSession, source: str, name: str) -> str:
-    """Stable location of table ``name`` derived from the input folder ``source``.
+    """A new location for table ``name``, below a folder for the input folder ``source``.
 
-    Reruns on the same input reuse the same location, so overwrite and upsert steps are
-    idempotent; different inputs never share tables.
+    Every run has its own, so results of earlier runs stay readable; old runs can be deleted
+    when nobody reads them any more.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/metricwatch/{digest}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/metricwatch/{digest}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

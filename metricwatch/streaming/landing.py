@@ -52,10 +52,14 @@ class LandingUpsert:
         applied = read_if_exists(spark, deliveries_path)
         if applied is not None:
             seen = applied.select("file_name", F.col("delivered_at").alias("applied_at"))
-            # A delivery older than the applied one changes nothing; an equal one is a replay.
+            # A delivery older than the applied one changes nothing; of an equal one these are
+            # more lines, or the same ones again.
             incoming = (incoming.join(seen, "file_name", "left")
                         .where(F.col("applied_at").isNull() | (F.col("delivered_at") >= F.col("applied_at")))
+                        .withColumn("more", F.coalesce(F.col("delivered_at") == F.col("applied_at"), F.lit(False)))
                         .drop("applied_at"))
+        else:
+            incoming = incoming.withColumn("more", F.lit(False))
         incoming = stage(incoming, f"{staging}/incoming")
         if incoming.isEmpty():
             return
@@ -67,7 +71,8 @@ class LandingUpsert:
         stored = read_if_exists(spark, checked_path)
         if stored is not None:
             kept = (stored.join(touched, "bucket", "left_semi")
-                    .join(incoming.select("file_name"), "file_name", "left_anti"))
+                    .join(incoming.where("not more").select("file_name"), "file_name", "left_anti")
+                    .join(checked.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
             checked = kept.unionByName(checked)
         _overwrite_buckets(stage(checked, f"{staging}/checked"), checked_path)
         files = incoming.select("file_name", "delivered_at", "bucket")

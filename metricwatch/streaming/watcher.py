@@ -8,7 +8,7 @@ watermark. Exact distinct orders come from two chained aggregations: per (day, i
 then per day, each bounded by the watermark so state never grows without limit.
 
 The alert side scores the newly closed days against the closed days stored before them, with
-every active subscription on the overall series, and queues one addressed alert row per
+every active subscription on its own series, and queues one addressed alert row per
 subscription that flags any of them. Late lines dropped here are still counted by the batch
 and upsert jobs, which recompute from every arrived line.
 """
@@ -27,6 +27,10 @@ from metricwatch.streaming.daily import read_if_exists
 CLOSED_TABLE = "closed_days"
 ALERTS_TABLE = "alerts"
 DEFAULT_ALLOWANCE = "2 days"
+NO_SUBSCRIPTIONS = ("subscription_id bigint, series_kind string, series_value string, "
+                    "metrics array<string>, active boolean, updated_at timestamp")
+ALERT_ROWS = ("subscription_id bigint, subject string, sender string, recipient string, route string, "
+              "flagged_days bigint, total_days bigint, html string, batch_id int")
 
 
 def event_time(ts: str = "invoice_ts") -> Column:
@@ -40,19 +44,21 @@ def _day_of(window_start: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(window_start) / 86400).cast("int"))
 
 
-def closed_days(lines: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
-    """Streaming daily metrics, emitted once per day when the watermark closes it."""
-    sales = (keep_sales(lines).where(F.col("invoice_ts").isNotNull())
-             .select(event_time().alias("event_time"), "invoice",
-                     C.revenue_micros().alias("rev"), "quantity")
+def closed_days(lines: DataFrame, subs: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
+    """Streaming daily metrics of the overall and every watched series, emitted once per day
+    when the watermark closes it."""
+    keys = subscriptions.SERIES_KEYS
+    sales = (subscriptions.with_series(keep_sales(lines).where(F.col("invoice_ts").isNotNull()), subs)
+             .select(*keys, event_time().alias("event_time"), "invoice",
+                     C.exact_revenue().alias("rev"), "quantity")
              .withWatermark("event_time", allowance))
-    per_invoice = (sales.groupBy(F.window("event_time", "1 day").alias("w"), "invoice")
+    per_invoice = (sales.groupBy(*keys, F.window("event_time", "1 day").alias("w"), "invoice")
                    .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
-    per_day = (per_invoice.groupBy(F.window(F.window_time("w"), "1 day").alias("d"))
-               .agg((F.coalesce(F.sum("rev"), F.lit(0)).cast("double") / F.lit(float(C.MICROS))).alias("revenue"),
+    per_day = (per_invoice.groupBy(*keys, F.window(F.window_time("w"), "1 day").alias("d"))
+               .agg((F.coalesce(F.sum("rev"), F.lit(0)).cast("double")).alias("revenue"),
                     F.count("invoice").alias("orders"),
                     F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity")))
-    return per_day.select(_day_of(F.col("d.start")).alias("day"), "revenue", "orders", "quantity")
+    return per_day.select(*keys, _day_of(F.col("d.start")).alias("day"), "revenue", "orders", "quantity")
 
 
 class ClosedDaySink:
@@ -77,7 +83,7 @@ class ClosedDaySink:
 
 
 def alerts_for_batch(spark: SparkSession, store: str, log: DataFrame, batch_id: int) -> DataFrame | None:
-    """One alert row per overall subscription that flags any day closed in ``batch_id``.
+    """One alert row per subscription that flags any day closed in ``batch_id``.
 
     Days closed in the batch are scored against every closed day stored up to it; the row
     counts the batch's flagged and closed days and carries the explanations.
@@ -86,17 +92,13 @@ def alerts_for_batch(spark: SparkSession, store: str, log: DataFrame, batch_id:
     if history is None:
         return None
     history = history.where(F.col("batch_id") <= batch_id)
-    subs = subscriptions.active_subscriptions(log).where(F.col("series_kind") == subscriptions.OVERALL)
-    inputs = subscriptions.plan_inputs(subs)
-    if not inputs.windows:
+    subs = subscriptions.active_subscriptions(log)
+    windows = subscriptions.distinct_windows(subs)
+    if not windows:
         return None
-    settings = subs.select("subscription_id", "series_kind", "metric_list", "baseline_window", "threshold")
-    if inputs.count is not None:
-        settings = F.broadcast(settings)
-    daily = (history.select("day", "revenue", "orders", "quantity", "batch_id",
-                            F.lit(subscriptions.OVERALL).alias("series_kind"))
-             .join(settings, "series_kind").drop("series_kind"))
-    scored = subscriptions.score_subscriptions(daily, inputs.windows)
+    keys = list(subscriptions.SERIES_KEYS)
+    settings = subs.select("subscription_id", *keys, "metric_list", "baseline_window", "threshold")
+    scored = subscriptions.score_subscriptions(history.join(settings, keys).drop(*keys), windows)
     fresh = scored.where(F.col("batch_id") == batch_id)
     parts = (reports.report_parts(narrative.explain(fresh, F.col("metric_list")), ["subscription_id"])
              .where(F.col("flagged_days") > 0))
@@ -114,7 +116,10 @@ def start_watcher(lines: DataFrame, store: str, checkpoint: str, *,
                   allowance: str = DEFAULT_ALLOWANCE, subscription_log: DataFrame | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Start the watcher on a streaming DataFrame of invoice lines."""
-    writer = (closed_days(lines, allowance).writeStream.outputMode("append")
+    log = subscription_log
+    if log is None:
+        log = lines.sparkSession.createDataFrame([], NO_SUBSCRIPTIONS)
+    writer = (closed_days(lines, subscriptions.active_subscriptions(log), allowance).writeStream.outputMode("append")
               .foreachBatch(ClosedDaySink(store, subscription_log))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
@@ -122,11 +127,15 @@ def start_watcher(lines: DataFrame, store: str, checkpoint: str, *,
 
 
 def read_closed_days(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store.rstrip('/')}/{CLOSED_TABLE}").select(
+    return spark.read.parquet(f"{store.rstrip('/')}/{CLOSED_TABLE}").where(
+        F.col("series_kind") == subscriptions.OVERALL).select(
         "day", "revenue", "orders", "quantity", F.col("batch_id").alias("closed_in_batch"))
 
 
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store.rstrip('/')}/{ALERTS_TABLE}").select(
+    alerts = read_if_exists(spark, f"{store.rstrip('/')}/{ALERTS_TABLE}")
+    if alerts is None:
+        alerts = spark.createDataFrame([], ALERT_ROWS)
+    return alerts.select(
         "subscription_id", "subject", "sender", "recipient", "route", "flagged_days", "total_days", "html",
         F.col("batch_id").alias("closed_in_batch"))
