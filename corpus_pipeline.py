@@ -34,11 +34,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group.
 
-    Documents without an id stay. Of rows that share the first id all with equal text but one go.
+    Documents without an id stay. A repeated row counts once; different texts under one id all stay.
     """
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
+    kept = (docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
     return _documents(kept).unionByName(_documents(docs.where("doc_id is null")))
 
 
