@@ -220,7 +220,7 @@ def test_report_counts_order_and_escaping(spark):
     rep = reports.build_reports(_report_input(spark, {1, 3}).drop("k")).first()
     assert (rep["flagged_days"], rep["total_days"]) == (2, 5)
     html = rep["html"]
-    assert html.count("<p style=\"margin:8px 0;\">") == 2
+    assert html.count("<p>On day ") == 2
     assert html.index("On day 3") < html.index("On day 1")
     assert "&lt;b&gt;&amp;&lt;/b&gt;" in html and "<b>&</b>" not in html
 
