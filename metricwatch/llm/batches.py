@@ -18,10 +18,19 @@ FLUSH_BYTES = 4 << 20
 FLUSH_ROWS = 1 << 16
 
 
+def _values(column: pa.Array) -> list:
+    """The column's values; lists of numbers come as numpy arrays, which is far quicker."""
+    if pa.types.is_list(column.type) and not column.null_count:
+        items = column.flatten()
+        if pa.types.is_integer(items.type) and not items.null_count:
+            return np.split(items.to_numpy(), np.cumsum(column.value_lengths())[:-1])
+    return column.to_pylist()
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield from zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns))
+            yield from zip(*map(_values, batch.slice(at, ROWS_AT_ONCE).columns))
 
 
 def map_rows(df: DataFrame, start: Callable[[], Callable], schema: str) -> DataFrame:

@@ -133,7 +133,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         library = spm.SentencePieceProcessor(model_proto=model)
 
         def step(doc_id, ids):
-            yield doc_id, len(ids), np.array(ids, "<u4").tobytes(), library.decode(ids)
+            ids = np.asarray(ids)
+            yield doc_id, len(ids), ids.astype("<u4").tobytes(), library.decode(ids.tolist())
         return step
 
     return map_rows(encoded.select("doc_id", "ids"), start,
