@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
-from metricwatch.operators import (history, narrative, profiling, reports, sales, scoring,
+from metricwatch.operators import (causes, history, narrative, profiling, reports, sales, scoring,
                                    subscriptions, tuning)
 from metricwatch.operators.sales import METRICS
 from metricwatch.plans import alerting, ingest
@@ -469,3 +469,32 @@ def flagged_day_top_countries(spark: SparkSession, tables_dir: str, n: int = 5)
     many markets to a shop-wide cause.
     """
     return _flagged_day_top(spark, tables_dir, "country", n)
+
+
+# Causes --------------------------------------------------------------------------------------
+
+def growth_adjusted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores with growth taken out, so that a growing shop stops flagging its own progress."""
+    return causes.growth_adjusted(_daily(spark, tables_dir))
+
+
+def shock_detection_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the detector would catch a sudden change, over windows and thresholds."""
+    return tuning.shock_detection_grid(_daily(spark, tables_dir))
+
+
+def flagged_day_revenue_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether units, prices or the product mix moved the revenue of each flagged day."""
+    return causes.revenue_drivers(_lines(spark, tables_dir))
+
+
+def cancelled_orders_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which days are still unusual without the sales that were cancelled later."""
+    days = causes.net_daily(_lines(spark, tables_dir))
+    return causes.cancelled_orders_impact(stage(days, store_location(spark, tables_dir, "net_daily")))
+
+
+def scores_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every market with sketched order counts, for very many series."""
+    daily = sales.daily_metrics(_lines(spark, tables_dir), ["country"], approx_orders=True)
+    return scoring.score(daily, METRICS, keys=["country"])

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricwatch.operators import scoring
 from metricwatch.operators.sales import METRICS
 from metricwatch.operators.scoring import multi_window_max_scores
 
 GRID_WINDOWS = (4, 8, 12)
 GRID_THRESHOLDS = (2.0, 2.5, 3.0, 3.5)
+SHOCK_FACTORS = (0.25, 0.5, 1.0, 1.5, 2.0, 3.0)
 
 
 def candidate_thresholds(lo: float = 2.0, hi: float = 5.0, step: float = 0.1) -> list[float]:
@@ -81,3 +83,31 @@ def threshold_for_target_rate(daily: DataFrame, target_rate: float = 0.08,
             .select(*keys, "baseline_window", "threshold",
                     F.when(F.col("threshold").isNotNull(), F.col("flagged_days") / total).alias("flag_rate"),
                     "flagged_days"))
+
+
+def shock_detection_grid(daily: DataFrame, factors: Sequence[float] = SHOCK_FACTORS,
+                         windows: Sequence[int] = GRID_WINDOWS,
+                         thresholds: Sequence[float] = GRID_THRESHOLDS) -> DataFrame:
+    """How many days would be caught if all their metrics were multiplied by a factor.
+
+    Only the day itself changes, not its baseline, so one pass scores every factor. Days with
+    too few earlier days of their weekday to be scored don't count.
+    """
+    part = Window.partitionBy(F.dayofweek("day")).orderBy("day")
+    stats = [c for w in windows for m in METRICS for c in scoring.frame_stats(
+        F.col(m).cast("double"), part.rowsBetween(-w, -1), f"{m}_w{w}")]
+    ready = daily.select(*METRICS, F.row_number().over(part).alias("place"), *stats).where(
+        F.col("place") > scoring.MIN_HISTORY)
+    cells = [(w, i) for w in windows for i in range(len(factors))]
+    scores = ready.select(*[F.greatest(*[
+        F.round(F.abs(scoring.zscore_from(F.col(m) * F.lit(float(factors[i])), f"{m}_w{w}")), 9)
+        for m in METRICS]).alias(f"w{w}_{i}") for w, i in cells])
+    counts = scores.agg(F.count("*").alias("scored_days"), *[
+        F.count_if(F.col(f"w{w}_{i}") >= F.lit(float(t))).alias(f"w{w}_{i}_{k}")
+        for w, i in cells for k, t in enumerate(thresholds)])
+    rows = F.inline(F.array(*[F.struct(
+        F.lit(w).alias("baseline_window"), F.lit(float(t)).alias("threshold"),
+        F.lit(float(factors[i])).alias("factor"), F.col("scored_days"), F.col(f"w{w}_{i}_{k}").alias("caught_days"))
+        for w, i in cells for k, t in enumerate(thresholds)]))
+    return counts.select(rows).withColumn("catch_rate", F.when(
+        F.col("scored_days") > 0, F.col("caught_days") / F.col("scored_days")))

@@ -465,3 +465,52 @@ def _flagged_top(key: str) -> str:
 
 FLAGGED_DAY_TOP_PRODUCTS_SQL = _flagged_top("stock_code")
 FLAGGED_DAY_TOP_COUNTRIES_SQL = _flagged_top("country")
+
+_RELATIVE = ", ".join(
+    f"CASE WHEN avg({m}) OVER recent > 0 THEN round({m} / avg({m}) OVER recent, 9) END AS {m}"
+    for m in ("revenue", "orders", "quantity"))
+GROWTH_ADJUSTED_SCORES_SQL = f"""
+  SELECT g.day, g.day_of_week, g.revenue AS revenue_relative, g.orders AS orders_relative,
+         g.quantity AS quantity_relative, g.revenue_zscore, g.revenue_anomaly, g.orders_zscore,
+         g.orders_anomaly, g.quantity_zscore, g.quantity_anomaly, g.any_anomaly,
+         p.any_anomaly AND NOT g.any_anomaly AS growth_only
+  FROM ({_scored(f"""SELECT day, {_RELATIVE} FROM ({DAILY}) WINDOW recent AS (
+      ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)""")}) g
+  JOIN ({SCORED}) p USING (day)"""
+
+_SHOCKED = " OR ".join(
+    f"coalesce(round(abs({_z(m).replace(f'{m} ', f'({m} * factor) ').replace(f'({m} -', f'({m} * factor -')}), 9)"
+    " >= threshold, false)" for m in ("revenue", "orders", "quantity"))
+SHOCK_DETECTION_GRID_SQL = f"""
+  WITH daily AS ({DAILY}), stats AS (""" + " UNION ALL ".join(f"""
+    SELECT *, {w} AS baseline_window, row_number() OVER (PARTITION BY dayofweek(day) ORDER BY day) AS place,
+           {_stats('revenue')}, {_stats('orders')}, {_stats('quantity')} FROM daily
+    WINDOW w AS (PARTITION BY dayofweek(day) ORDER BY day ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING)"""
+    for w in (4, 8, 12)) + f""")
+  SELECT baseline_window::INTEGER AS baseline_window, threshold, factor, count(*)::BIGINT AS scored_days,
+         count_if({_SHOCKED})::BIGINT AS caught_days, count_if({_SHOCKED}) / count(*) AS catch_rate
+  FROM stats, (SELECT unnest([2.0, 2.5, 3.0, 3.5]::DOUBLE[]) AS threshold),
+       (SELECT unnest([0.25, 0.5, 1.0, 1.5, 2.0, 3.0]::DOUBLE[]) AS factor)
+  WHERE place > 3 GROUP BY ALL"""
+
+FLAGGED_DAY_REVENUE_DRIVERS_SQL = f"""
+  WITH flagged AS (SELECT day, pattern FROM ({_PATTERNED})),
+  ranked AS (SELECT day, row_number() OVER (PARTITION BY dayofweek(day) ORDER BY day) AS place FROM ({DAILY})),
+  base AS (SELECT f.day, b.day AS base_day, count(*) OVER (PARTITION BY f.day) AS n
+           FROM flagged f JOIN ranked r USING (day)
+           JOIN ranked b ON dayofweek(b.day) = dayofweek(f.day) AND b.place BETWEEN r.place - 8 AND r.place - 1),
+  product AS (SELECT CAST(invoice_ts AS DATE) AS day, stock_code, sum(quantity * price) AS r, sum(quantity) AS q
+              FROM invoice_lines WHERE {_SALE} AND invoice_ts IS NOT NULL AND quantity * price IS NOT NULL
+              GROUP BY ALL),
+  sides AS (SELECT day, stock_code, sum(r1) AS r1, sum(q1) AS q1, sum(r0) AS r0, sum(q0) AS q0 FROM (
+              SELECT day, stock_code, r AS r1, q AS q1, 0 AS r0, 0 AS q0 FROM flagged JOIN product USING (day)
+              UNION ALL
+              SELECT base.day, stock_code, 0, 0, r / n, q / n FROM base JOIN product p ON p.day = base_day)
+            GROUP BY ALL),
+  total AS (SELECT day, sum(r1) AS r1, sum(q1) AS q1, sum(r0) AS r0, sum(q0) AS q0,
+                   coalesce(sum(r1 - q1 * r0 / q0) FILTER (q1 > 0 AND q0 > 0), 0) AS price FROM sides GROUP BY day)
+  SELECT day, pattern, r1 AS revenue, r0 AS baseline_revenue,
+         CASE WHEN q0 > 0 THEN round((q1 - q0) * r0 / q0, 4) END AS volume_effect,
+         CASE WHEN q0 > 0 THEN round(price, 4) END AS price_effect,
+         CASE WHEN q0 > 0 THEN round(r1 - r0 - (q1 - q0) * r0 / q0 - price, 4) END AS mix_effect
+  FROM flagged JOIN total USING (day)"""

@@ -69,6 +69,9 @@ CASES = {
     "flag_rate_by_weekday": R.FLAG_RATE_BY_WEEKDAY_SQL,
     "flagged_day_top_products": R.FLAGGED_DAY_TOP_PRODUCTS_SQL,
     "flagged_day_top_countries": R.FLAGGED_DAY_TOP_COUNTRIES_SQL,
+    "growth_adjusted_scores": R.GROWTH_ADJUSTED_SCORES_SQL,
+    "shock_detection_grid": R.SHOCK_DETECTION_GRID_SQL,
+    "flagged_day_revenue_drivers": R.FLAGGED_DAY_REVENUE_DRIVERS_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
