@@ -5,7 +5,8 @@ missing-value tokens ('', NA, N/A, NULL, null, NaN, nan, None, after trimming sp
 null, and the known columns are then typed with the same parsers as the landing ingest.
 Columns the export carries beyond the known ones ride along as text under snake_case names.
 Quoted fields with doubled quotes are read as one value, and text keeps its surrounding
-spaces. ``multi_line`` stays opt-in because it makes files unsplittable.
+spaces. Quoted text may hold line breaks; exports without any can be read with
+``multi_line=False``, which lets Spark split large files.
 """
 
 from __future__ import annotations
@@ -49,12 +50,12 @@ def _typed(target: str, raw: Column, strict: bool) -> Column:
     return F.when(present, parsed)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, *, strict: bool = False,
-                          multi_line: bool = False) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str, *, strict: bool = True,
+                          multi_line: bool = True) -> DataFrame:
     """Invoice lines from CSV files with a header row.
 
-    With ``strict`` a present value that does not parse fails the job, as a loader that
-    refuses bad input would; otherwise it becomes null.
+    A present value that does not parse fails the job, unless ``strict`` is off: then it
+    becomes null.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
            .option("multiLine", multi_line).option("inferSchema", False)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
+from metricwatch.sources.csv import read_transactions_csv
 
 TOKENS = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"}
 
@@ -102,3 +104,15 @@ def test_customer_ids(spark, values):
 @given(st.lists(st.one_of(st.none(), DATE), min_size=1, max_size=40))
 def test_invoice_dates(spark, values):
     _check(spark, values, C.parse_invoice_date, _date)
+
+
+def test_csv_keeps_line_breaks_and_refuses_bad_dates(spark, tmp_path):
+    header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text(header + '1,a,"two\nlines, ""quoted""",2,2024-03-10 02:30:00,1.5,7.0,France\n')
+    bad.write_text(header + "1,a,text,2,some day,1.5,7.0,France\n")
+    rows = read_transactions_csv(spark, str(good)).collect()
+    assert [(r.description, r.quantity, r.country) for r in rows] == [('two\nlines, "quoted"', 2, "France")]
+    with pytest.raises(Exception, match="cannot parse invoice_ts"):
+        read_transactions_csv(spark, str(bad)).collect()
+    assert read_transactions_csv(spark, str(bad), strict=False).first().invoice_ts is None
