@@ -1,27 +1,26 @@
 """Remove long word passages that an earlier document already has.
 
-Windows of 13 words are the edges of a word-level de Bruijn graph. Consecutive windows that
-share their least 4-word hash form a path; equal paths meet under that hash, so one shuffle
-finds for every edge the first document that has it:
-
-1. Each task cuts its documents into paths. Of equal paths it keeps the one in the smallest
-   document; the other copies are settled on the spot and adjacent ones join into long spans.
-   A passage that many documents share therefore sends few rows, whatever its frequency.
-2. Paths meet by hash, and each edge is held against the smallest document that has it.
-3. The repeated spans join their documents. A span names the place and a check of its first
-   window; only where the text there agrees are its words removed.
+Words are compared in windows of 13. Few windows occur in two documents, so they are found in two steps:
+
+1. Consecutive windows that share their least 6-word hash form a path. Windows on paths whose hash
+   only one document has cannot be repeated. All others are candidates.
+2. Candidates meet by a 128-bit hash of their words, and the smallest document keeps each.
+
+Each task first settles what its own documents share and sends one row on for it. However many
+documents have a phrase, with whatever around it, few rows meet under one key. A found span carries
+a check of its windows, and only where the text there agrees are its words removed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,13 +29,12 @@ from metricwatch.session import read_table
 
 WINDOW = 13
 PARTS = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")  # a word and what is before it
-SEED_WORDS = 4
-EDGE_BYTES = 5
+SEED_WORDS = 6
 WORDS_AT_ONCE = 1 << 20
-PATHS = pa.schema({"meet": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(),
-                   "windows": pa.int32(), "edges": pa.binary()})
-SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(),
-                   "check": pa.int64()})
+# A negative count of windows marks a span that its task has settled; none, a hash that it shares.
+PATHS = pa.schema({"meet": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
+EDGES = pa.schema({"meet": pa.int64(), "check": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(),
+                   "windows": pa.int32()})
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +43,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def scattered(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(doc.astype(np.uint64) * FACTOR + start.astype(np.uint64))
+
+
 def rolled(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` word hashes."""
     n = len(words) - length + 1
@@ -54,148 +56,141 @@ def rolled(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def paths_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and hash of each path of a document."""
+    seeds = rolled(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), SEED_WORDS)
+    n = len(words) - WINDOW + 1
+    least = seeds[:n].copy()
+    for j in range(1, WINDOW - SEED_WORDS + 1):
+        np.minimum(least, seeds[j:j + n], out=least)
+    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    return starts, np.diff(np.r_[starts, n]), least[starts]
+
+
+def covered(spans: list, n: int) -> np.ndarray:
+    """Which of ``n`` windows are in a span."""
+    start, windows = (np.array([s[k] for s in spans], np.int64) for k in ("start", "windows"))
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, np.minimum(start, n), 1)
+    np.add.at(change, np.minimum(start + windows, n), -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def window_hashes(words: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of the 128-bit hash of the words in the windows that start at ``at``."""
+    text = b" ".join(words)
+    begin = np.cumsum([0, *(len(w) + 1 for w in words)])
+    data = b"".join(xxhash.xxh3_128_digest(text[a:b]) for a, b in
+                    zip(begin[at].tolist(), (begin[at + WINDOW] - 1).tolist()))
+    return tuple(np.frombuffer(data, "<u8").reshape(-1, 2).T)
+
+
+def gathered(read: Callable, settle: Callable) -> Callable:
+    """A task that reads documents and settles about a million words at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                for row in batch.slice(at, 64).to_pylist():
+                    words = (row["text"] or "").encode().split()
+                    if row["doc_id"] is None or len(words) < WINDOW:
+                        continue
+                    made = read(words, row.get("spans"))
+                    if made is None:
+                        continue
+                    held.append((np.full(len(made[0]), row["doc_id"]), np.full(len(made[0]), len(held)), *made))
+                    size += len(made[0])
+                    if size > WORDS_AT_ONCE:
+                        yield settle(*map(np.concatenate, zip(*held)))
+                        held, size = [], 0
+        if held:
+            yield settle(*map(np.concatenate, zip(*held)))
+    return run
+
+
+def joined(settled: np.ndarray, text: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Where spans begin when settled rows that follow each other in a text become one."""
+    follows = np.r_[False, settled[:-1] & (text[1:] == text[:-1]) & (start[1:] == (start + windows)[:-1])]
+    return np.flatnonzero(settled & ~follows)
+
+
+def groups(order: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``order`` where a group of equal keys starts, and the sizes of the groups."""
+    new = np.r_[True, np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)]
+    begin = np.flatnonzero(new)
+    return begin, np.diff(np.r_[begin, len(order)])
+
+
+def settle_paths(doc, text, start, windows, meet) -> pa.RecordBatch:
+    """Paths whose hash several of these documents have are candidates; the others are sent on."""
+    order = np.lexsort((doc, meet))
+    begin, sizes = groups(order, meet)
+    several = doc[order][begin] < doc[order][begin + sizes - 1]
+    settled = np.empty(len(doc), bool)
+    settled[order] = np.repeat(several, sizes)
+    spans = joined(settled, text, start, windows)
+    total = np.add.reduceat(np.where(settled, windows, 0), spans) if len(spans) else spans
+    one, rest = order[begin][several], np.flatnonzero(~settled)
+    rows = np.concatenate([rest, one, spans])
+    return number_batch([np.concatenate([meet[rest], meet[one], scattered(doc[spans], start[spans])]),
+                         doc[rows], start[rows].astype(np.int32),
+                         np.concatenate([windows[rest], 0 * one, -total]).astype(np.int32)], PATHS)
 
 
-def edge_hashes(words: np.ndarray) -> np.ndarray:
-    return rolled(words, WINDOW) >> np.uint64(64 - 8 * EDGE_BYTES)
+def candidate_edges(words: list[bytes], spans: list | None) -> tuple | None:
+    """Place and hash of each candidate window."""
+    at = np.flatnonzero(covered(spans or [], len(words) - WINDOW + 1))
+    return (at, *window_hashes(words, at)) if len(at) else None
 
 
-def paths_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges of a document, the first edge of each path, and the hash each path meets under."""
-    edges, seeds = edge_hashes(words), rolled(words, SEED_WORDS)
-    least = seeds[:len(edges)].copy()
-    for j in range(1, WINDOW - SEED_WORDS + 1):
-        np.minimum(least, seeds[j:j + len(edges)], out=least)
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return edges, starts, least[starts]
-
-
-def packed(edges: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(edges.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :EDGE_BYTES])
-
-
-def unpacked(data: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(data) // EDGE_BYTES, 8), np.uint8)
-    out[:, :EDGE_BYTES] = data.reshape(-1, EDGE_BYTES)
-    return out.view("<u8").ravel()
-
-
-def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes),
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def cut_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to paths, and to spans for what the same task has in a smaller document."""
-    held, size = [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            part = batch.slice(at, 64)
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                words = (text or "").encode().split()
-                if doc_id is None or len(words) < WINDOW:
-                    continue
-                held.append((doc_id, *paths_of(word_hashes(words))))
-                size += len(words)
-                if size > WORDS_AT_ONCE:
-                    yield first_paths(held)
-                    held, size = [], 0
-    if held:
-        yield first_paths(held)
-
-
-def first_paths(docs: list[tuple]) -> pa.RecordBatch:
-    edges = np.concatenate([e for _, e, _, _ in docs])
-    shift = np.cumsum([0, *(len(e) for _, e, _, _ in docs)])
-    at = np.concatenate([s + base for (_, _, s, _), base in zip(docs, shift)])
-    meet = np.concatenate([m for _, _, _, m in docs])
-    doc = np.repeat([d for d, *_ in docs], [len(s) for _, _, s, _ in docs])
-    start = np.concatenate([s for _, _, s, _ in docs])
-    windows = np.diff(np.r_[at, len(edges)])
-    same = mix(np.add.reduceat(mix(edges), at) + windows.astype(np.uint64)) ^ meet
-
-    order = np.lexsort((doc, same))
-    new = np.r_[True, same[order][1:] != same[order][:-1]]
+def settle_edges(doc, text, start, meet, check) -> pa.RecordBatch:
+    """Windows that a smaller one of these documents has are repeated; the others are sent on."""
+    order = np.lexsort((doc, check, meet))
+    begin, sizes = groups(order, meet, check)
     first = np.empty_like(doc)
-    first[order] = np.repeat(doc[order][new], np.diff(np.r_[np.flatnonzero(new), len(doc)]))
+    first[order] = np.repeat(doc[order][begin], sizes)
     settled = first < doc
-
-    # Settled paths that follow each other in a document become one span.
-    head = settled & ~(np.r_[False, settled[:-1]] & np.r_[False, doc[1:] == doc[:-1]] & (start > 0))
-    spans = np.flatnonzero(head)
-    total = np.add.reduceat(np.where(settled, windows, 0), spans) if len(spans) else spans
-    sent = np.flatnonzero(~settled)
-    keep = np.repeat(~settled, windows)
-    data = packed(np.concatenate([edges[keep], edges[at[spans]]]))
-    scattered = mix(doc[spans].astype(np.uint64) * FACTOR + start[spans].astype(np.uint64))
-    rows = np.concatenate([sent, spans])
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([meet[sent], scattered]).view(np.int64)),
-        pa.array(doc[rows].astype(np.int64)), pa.array(start[rows].astype(np.int32)),
-        # A negative count marks a settled span.
-        pa.array(np.concatenate([windows[sent], -total]).astype(np.int32)),
-        binary_array(data.ravel(), EDGE_BYTES * np.concatenate([windows[sent], np.ones_like(spans)])),
-    ], schema=PATHS)
-
-
-def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Paths ordered by hash to the spans that a smaller document has."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        meet = batch.column(0).to_numpy()
-        if held and meet[-1] == held[0].column(0)[0].as_py():
-            held.append(batch)
-            continue
-        cut = int(np.searchsorted(meet, meet[-1]))
-        yield repeated_spans([*held, batch.slice(0, cut)])
-        held = [batch.slice(cut)]
-    if held:
-        yield repeated_spans(held)
-
-
-def repeated_spans(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(parts).combine_chunks()
-    if not table.num_rows:
-        return pa.RecordBatch.from_pylist([], schema=SPANS)
-    meet, doc, start, windows = (table.column(i).to_numpy() for i in range(4))
-    binary = pa.concat_arrays(table.column(4).chunks)
-    offsets = np.frombuffer(binary.buffers()[1], np.int32)[binary.offset:][:len(binary) + 1]
-    edges = unpacked(np.frombuffer(binary.buffers()[2], np.uint8)[offsets[0]:offsets[-1]])
-    settled = windows < 0
-    counts = np.where(settled, 1, windows)
-
-    row = np.repeat(np.arange(len(doc)), counts)
-    group = np.cumsum(np.r_[False, meet[1:] != meet[:-1]])[row]
-    order = np.lexsort((doc[row], edges, group))
-    e, g = edges[order], group[order]
-    new = np.r_[True, (e[1:] != e[:-1]) | (g[1:] != g[:-1])]
-    first = np.empty(len(row), np.int64)
-    first[order] = np.repeat(doc[row][order][new],
-                             np.diff(np.r_[np.flatnonzero(new), len(row)]))
-    hit = (first < doc[row]) | settled[row]
-    head = np.flatnonzero(hit & ~(np.r_[False, hit[:-1]] & np.r_[False, row[1:] == row[:-1]]))
-    length = np.add.reduceat(hit.astype(np.int64), head) if len(head) else head
-    at = row[head]
-    inside = head - (np.cumsum(counts) - counts)[at]
-    return number_batch([doc[at], (start[at] + inside).astype(np.int32),
-                         np.where(settled[at], -windows[at], length).astype(np.int32),
-                         edges[head].astype(np.int64)], SPANS)
+    spans = joined(settled, text, start, np.ones_like(start))
+    total = np.add.reduceat(settled.astype(np.int64), spans) if len(spans) else spans
+    checks = np.add.reduceat(np.where(settled, check, np.uint64(0)), spans) if len(spans) else check[:0]
+    rest = np.flatnonzero(~settled)
+    rows = np.concatenate([rest, spans])
+    return number_batch([np.concatenate([meet[rest], scattered(doc[spans], start[spans])]),
+                         np.concatenate([check[rest], checks]), doc[rows], start[rows].astype(np.int32),
+                         np.concatenate([np.ones_like(rest), -total]).astype(np.int32)], EDGES)
+
+
+def candidates(docs: DataFrame) -> DataFrame:
+    """Spans of windows that may be in several documents: doc_id, start, windows."""
+    paths = docs.select("doc_id", "text").mapInArrow(
+        gathered(lambda words, _: paths_of(words), settle_paths), from_arrow_schema(PATHS))
+    same = Window.partitionBy("meet")
+    shared = (F.min("doc_id").over(same) < F.max("doc_id").over(same)) | (F.min("windows").over(same) <= 0)
+    return (paths.withColumn("shared", shared).where("shared and windows <> 0")
+            .select("doc_id", "start", F.abs("windows").alias("windows")))
 
 
 def repeated(docs: DataFrame) -> DataFrame:
-    """Spans of 13-word windows that start in a document with a smaller doc_id.
+    """Spans of 13-word windows that a document with a smaller doc_id has.
 
-    One row per span: doc_id, start (word), windows, check (hash of the first window).
+    One row per span: doc_id, start (word), windows, check (sum of half the hash of each window).
     Documents without an id neither lose words nor count as earlier ones.
     """
-    return (docs.select("doc_id", "text").mapInArrow(cut_paths, from_arrow_schema(PATHS))
-            .repartition("meet").sortWithinPartitions("meet")
-            .mapInArrow(find_spans, from_arrow_schema(SPANS)))
+    edges = with_spans(docs, candidates(docs)).mapInArrow(
+        gathered(candidate_edges, settle_edges), from_arrow_schema(EDGES))
+    first = F.min("doc_id").over(Window.partitionBy("meet", "check"))
+    return (edges.withColumn("first", first).where("windows < 0 or first < doc_id")
+            .select("doc_id", "start", F.abs("windows").alias("windows"), "check"))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents with their spans in column ``spans`` (null: none).
+
+    Both joins take all columns of the documents, so Spark deals the texts out only once.
+    """
+    of_doc = spans.groupBy(F.col("doc_id").alias("span_doc_id")).agg(
+        F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    return docs.join(of_doc, F.col("doc_id") == F.col("span_doc_id"), "left").drop("span_doc_id")
 
 
 def kept_words(text: str | None, spans: list | None) -> tuple[list[bytes], np.ndarray]:
@@ -203,10 +198,14 @@ def kept_words(text: str | None, spans: list | None) -> tuple[list[bytes], np.nd
     words = (text or "").encode().split()
     keep = np.ones(len(words) + 1, bool)
     if spans is not None and len(spans) and len(words) >= WINDOW:
-        start, windows, check = (np.array([s[k] for s in spans]) for k in ("start", "windows", "check"))
-        edges = edge_hashes(word_hashes(words)).astype(np.int64)
-        right = start + windows <= len(edges)
-        right[right] = edges[start[right]] == check[right]
+        n = len(words) - WINDOW + 1
+        start, windows, check = (np.array([s[k] for s in spans], np.int64) for k in ("start", "windows", "check"))
+        at = np.flatnonzero(covered(spans, n))
+        sums = np.zeros(n + 1, np.uint64)
+        sums[at + 1] = window_hashes(words, at)[1]
+        sums = np.cumsum(sums, dtype=np.uint64)
+        right = start + windows <= n
+        right[right] = sums[(start + windows)[right]] - sums[start[right]] == check[right].view(np.uint64)
         change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, start[right], 1)
         np.add.at(change, (start + windows + WINDOW - 1)[right], -1)
@@ -214,13 +213,6 @@ def kept_words(text: str | None, spans: list | None) -> tuple[list[bytes], np.nd
     return words, keep[:-1]
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """The documents with their repeated spans in column ``spans`` (null: none)."""
-    spans = repeated(docs).groupBy(F.col("doc_id").alias("span_doc_id")).agg(
-        F.collect_list(F.struct("start", "windows", "check")).alias("spans"))
-    return docs.join(spans, F.col("doc_id") == F.col("span_doc_id"), "left").drop("span_doc_id")
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and the kept words joined by one space.
 
@@ -234,7 +226,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield doc_id, len(words), len(words) - len(left), b" ".join(left).decode()
         return step
 
-    return map_rows(with_spans(docs.select("doc_id", "text")), start,
+    docs = docs.select("doc_id", "text")
+    return map_rows(with_spans(docs, repeated(docs)), start,
                     "doc_id long, n_words long, n_removed long, text string")
 
 
@@ -261,4 +254,5 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([t if s is None else cut_text(t, kept_words(t, s)[1])
                           for t, s in zip(texts, spans)], dtype=object)
 
-    return with_spans(docs.drop("spans")).withColumn("text", cut("text", "spans")).drop("spans")
+    docs = docs.drop("spans")
+    return with_spans(docs, repeated(docs)).withColumn("text", cut("text", "spans")).drop("spans")
