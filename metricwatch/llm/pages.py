@@ -37,6 +37,7 @@ CHROME_WORDS = set("ad ads advert adverts advertisement advertising banner bread
                    "comments consent cookie cookies disqus footer menu modal nav navbar navigation "
                    "newsletter notice popup promo promotion related share sharing sidebar social "
                    "sponsor sponsored subscribe".split())
+CONTAINERS = {"div", "section", "aside", "ul"}
 OPEN, ARTICLE, TEMPLATE = range(3)
 
 
@@ -49,9 +50,12 @@ def part_of(tag: str, attributes: str, outer: int) -> int:
     """Whether an element is article text, template or undecided."""
     if outer == TEMPLATE or tag in CHROME or HIDDEN.search(attributes):
         return TEMPLATE
-    hints = {w for m in HINT.finditer(attributes) for w in re.split("[^a-z]+", m[m.lastindex].lower())}
+    names = {n for m in HINT.finditer(attributes) for n in m[m.lastindex].lower().split()}
+    hints = {w for n in names for w in re.split("[^a-z]+", n)}
     if tag in ("article", "main"):
         return TEMPLATE if hints & {"comment", "comments"} else ARTICLE
+    if outer == ARTICLE:  # a heading or paragraph there is text, whatever its name
+        return TEMPLATE if tag in CONTAINERS and names & CHROME_WORDS else ARTICLE
     if tag not in ("html", "body") and hints & CHROME_WORDS:
         return TEMPLATE
     if outer == OPEN and (tag == "header" or "header" in hints and tag == "div"):
