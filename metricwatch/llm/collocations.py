@@ -190,7 +190,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     part phrases. Null and empty texts have no words, repeated rows count each, other columns are not read.
     """
     counts = frequent_phrases(docs, longest, least)
-    totals = counts.where(F.col("phrase") == ALL_WORDS).select("lang", F.col("n").alias("total"))
+    # Stored by itself this table is seen to be small, so phrases need not be dealt out by language to meet it.
+    totals = stored(counts.where(F.col("phrase") == ALL_WORDS).select("lang", F.col("n").alias("total")))
     counts = counts.where(F.col("phrase") != ALL_WORDS)
     phrases = counts.where("words > 1")
 

@@ -31,6 +31,7 @@ BUCKET_ROWS = 512  # rows that a bucket should hold, and tasks keep in memory at
 SAMPLE_ROWS, SAMPLE_QUERIES = 8192, 256
 RECALL = 0.96  # of the nearest in the sample that the visits must find
 MOST_VISITS = 1024  # in each table; where they don't suffice, fewer functions make larger buckets
+FOUND_AT_ONCE = 1 << 21  # candidates that a task gathers before it drops all but the best
 CELL_WIDTH = 4.0  # in deviations of the projected sample
 QUERY_EVERY = 20
 
@@ -140,10 +141,21 @@ def best_of(queries: np.ndarray, rows: np.ndarray, nearest: int) -> tuple[np.nda
     return query, row, np.einsum("ij,ij->i", queries[query], rows[row])
 
 
+def leading(found: list[tuple], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the gathered (query, id, score) columns, the ``most`` best rows of each query."""
+    query, row, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((row, -score, query))
+    ordered = query[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    place = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
+    order = order[place < most]
+    return query[order], row[order], score[order]
+
+
 def compare(visits: DataFrame, rows: DataFrame, nearest: int) -> DataFrame:
-    """(query, id, score): the ``nearest`` rows of each bucket a query visits.
+    """(query, id, score): the nearest rows that each task finds for a query in the buckets it holds.
 
-    Buckets with more rows than a task should hold are dealt out in parts, each met by all visitors.
+    A row met in several tables may come from each, so a task keeps ``TABLES`` times ``nearest``. Buckets with more rows than a task should hold are dealt out in parts, each met by all visitors.
     """
     parts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * BUCKET_ROWS)).cast("int").alias("parts"))
     large = parts.where("parts > 1")
@@ -153,7 +165,11 @@ def compare(visits: DataFrame, rows: DataFrame, nearest: int) -> DataFrame:
     come = visits.join(large, "bucket", "left").select(
         "bucket", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"), F.lit(1).alias("visitor"), "id", "embedding")
 
+    def sent(columns: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query", "id", "score"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         here, ids, data = None, [], []  # the rows of one part of a bucket; its visitors follow them
         for batch in batches:
             key = np.stack([batch.column(k).to_numpy() for k in range(3)])
@@ -170,9 +186,16 @@ def compare(visits: DataFrame, rows: DataFrame, nearest: int) -> DataFrame:
                     ids, data = [np.concatenate(ids)], [np.concatenate(data)]
                     for first in range(0, end - at, 1024):
                         query, row, score = best_of(matrix(vectors.slice(first, 1024)), data[0], nearest)
-                        yield pa.RecordBatch.from_arrays(
-                            [own.slice(first, 1024).take(pa.array(query)), pa.array(ids[0][row]), pa.array(score)],
-                            names=["query", "id", "score"])
+                        found.append((own.slice(first, 1024).to_numpy()[query], ids[0][row], score))
+                        size += len(query)
+                        if size > FOUND_AT_ONCE:
+                            found = [leading(found, TABLES * nearest)]
+                            size = len(found[0][0])
+                            if size > FOUND_AT_ONCE // 2:
+                                yield sent(found[0])
+                                found, size = [], 0
+        if found:
+            yield sent(leading(found, TABLES * nearest))
 
     return (held.unionByName(come).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "visitor")
             .mapInArrow(search, "query long, id long, score double"))
@@ -210,7 +233,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
 
     def ranked(found: DataFrame) -> DataFrame:
         order = [F.desc("score"), "id"]
-        found = first_by(found, ["query"], order, TABLES * (nearest + 1))  # a row may come from every table
+        found = first_by(found, ["query"], order, TABLES * (nearest + 1))
         best = first_by(found.groupBy("query", "id").agg(F.max("score").alias("score")), ["query"], order, nearest + 1)
         each = (best.drop("rank").join(same.select("id", "ids"), "id")
                 .select("query", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query"))
