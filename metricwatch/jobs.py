@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding ``invoice_lines.parquet`` (and, where
 needed, ``landing_rows.parquet`` and ``alert_subscriptions.parquet``) and returns a lazy
-DataFrame. Jobs that store tables write them under the shared folder named by
-``spark.checkpoint.dir``, each run in a location of its own, so earlier results stay readable.
+DataFrame. Jobs that store tables publish them under the shared folder named by
+``spark.checkpoint.dir``: readers find the latest run there, and earlier results stay readable.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from metricwatch.operators import (causes, history, narrative, profiling, report
 from metricwatch.operators.sales import METRICS
 from metricwatch.plans import alerting, ingest
 from metricwatch.sources import landing
-from metricwatch.session import read_table, stage, store_location
+from metricwatch.session import job_folder, read_table
+from metricwatch.store import Store
 
 LINES = "invoice_lines"
 
@@ -60,9 +61,7 @@ def calendar_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the daily table, replace the stored copy and read it back."""
-    path = store_location(spark, tables_dir, "daily_metrics")
-    _daily(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return Store(spark, job_folder(spark, tables_dir, "daily")).publish("daily_metrics", _daily(spark, tables_dir))
 
 
 def daily_metrics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,15 +292,14 @@ def quality_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile table; the per-issue sample rows are stored beside it for a person to inspect."""
     lines = _lines(spark, tables_dir)
-    path = store_location(spark, tables_dir, "quality_samples")
-    profiling.quality_samples(lines).write.mode("overwrite").parquet(path)
+    Store(spark, job_folder(spark, tables_dir, "profile")).publish("quality_samples", profiling.quality_samples(lines))
     return profiling.raw_profile(lines)
 
 
 def loader_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loader's check run; the daily table is stored once and every daily section reads it."""
     lines = _lines(spark, tables_dir)
-    daily = stage(sales.daily_metrics(lines), store_location(spark, tables_dir, "loader_daily"))
+    daily = Store(spark, job_folder(spark, tables_dir, "daily")).publish("daily_metrics", sales.daily_metrics(lines))
     return profiling.loader_preview(sales.row_type_counts(lines), daily)
 
 
@@ -333,23 +331,29 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.store_latest_deliveries(
-        _landing(spark, tables_dir), store_location(spark, tables_dir, "landing_latest"))
+    return ingest.store_latest_deliveries(_landing(spark, tables_dir), job_folder(spark, tables_dir, "landing"))
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.merge_deliveries(_landing(spark, tables_dir), job_folder(spark, tables_dir, "landing"))
 
 
 def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = ingest.store_checked_lines(_landing(spark, tables_dir),
-                                         store_location(spark, tables_dir, "landing"))
-    return landing.valid_lines(checked)
+    return landing.valid_lines(ingest.counting(_landed(spark, tables_dir)))
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.quarantined_lines(ingest.checked_lines(_landing(spark, tables_dir)))
+    return landing.quarantined_lines(ingest.counting(_landed(spark, tables_dir)))
 
 
 def landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.merge_landing(_lines(spark, tables_dir), _landing(spark, tables_dir),
-                                store_location(spark, tables_dir, "landing"))
+                                job_folder(spark, tables_dir, "landing"))
+
+
+def landing_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each file delivery added, changed and removed in the line table."""
+    return ingest.delivery_changes(_landed(spark, tables_dir))
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,23 +386,23 @@ def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerting.alert_run(_lines(spark, tables_dir), store_location(spark, tables_dir, "alert_run"),
+    return alerting.alert_run(_lines(spark, tables_dir), job_folder(spark, tables_dir, "alert_run"),
                               account=ALERT_ACCOUNT)
 
 
 def subscription_alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerting.subscription_alert_run(_lines(spark, tables_dir),
                                            _subscription_log(spark, tables_dir),
-                                           store_location(spark, tables_dir, "subscriptions"))
+                                           job_folder(spark, tables_dir, "subscriptions"))
 
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every subscription's alert, then read the stored reports back."""
-    store = store_location(spark, tables_dir, "subscriptions")
+    store = job_folder(spark, tables_dir, "subscriptions")
     alerting.subscription_alert_run(_lines(spark, tables_dir), _subscription_log(spark, tables_dir),
                                     store)
     # Folder names carry the id as text; it is read back as the table's bigint.
-    return spark.read.parquet(f"{store}/subscription_reports").select(
+    return Store(spark, store).read("report").select(
         F.col("subscription_id").cast("bigint").alias("subscription_id"), "html")
 
 
@@ -409,8 +413,8 @@ def subscription_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landing drops into the line table, then run the alert job on the result."""
     merged = ingest.merge_landing(_lines(spark, tables_dir), _landing(spark, tables_dir),
-                                  store_location(spark, tables_dir, "landing"))
-    return alerting.alert_run(merged, store_location(spark, tables_dir, "ingest_and_alert"),
+                                  job_folder(spark, tables_dir, "landing"))
+    return alerting.alert_run(merged, job_folder(spark, tables_dir, "ingest_and_alert"),
                               account=ALERT_ACCOUNT)
 
 
@@ -491,7 +495,7 @@ def flagged_day_revenue_drivers(spark: SparkSession, tables_dir: str) -> DataFra
 def cancelled_orders_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which days are still unusual without the sales that were cancelled later."""
     days = causes.net_daily(_lines(spark, tables_dir))
-    return causes.cancelled_orders_impact(stage(days, store_location(spark, tables_dir, "net_daily")))
+    return causes.cancelled_orders_impact(Store(spark, job_folder(spark, tables_dir, "daily")).publish("net_daily", days))
 
 
 def scores_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

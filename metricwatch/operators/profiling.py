@@ -147,7 +147,8 @@ def describe(daily: DataFrame, metrics: Sequence[str] = ("day", *METRICS), *,
     """Count, mean, sample stddev, min, quartiles and max of each daily column.
 
     ``day`` is described as days since 1970-01-01 and has no deviation. Quartiles are exact
-    and interpolate linearly unless ``approx`` asks for the bounded-memory sketch.
+    and interpolate linearly unless ``approx`` asks for the bounded-memory sketch. Without keys, an
+    empty series also has a row for each metric, with ``n`` 0.
     """
     def as_num(m: str) -> Column:
         return (F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("double")
@@ -156,6 +157,9 @@ def describe(daily: DataFrame, metrics: Sequence[str] = ("day", *METRICS), *,
     stacked = daily.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), as_num(m).alias("v")) for m in metrics])).alias("s"))
     stacked = stacked.select(*keys, "s.metric", "s.v")
+    if not keys:
+        none = F.explode(F.array(*map(F.lit, metrics))).alias("metric")
+        stacked = stacked.unionByName(daily.sparkSession.range(1).select(none, F.lit(None).cast("double").alias("v")))
     return stacked.groupBy(*keys, "metric").agg(
         F.count("v").cast("bigint").alias("n"),
         F.avg("v").alias("mean"),

@@ -53,6 +53,35 @@ def frame_stats(x: Column, frame, tag: str) -> list[Column]:
             F.max(x).over(frame).alias(f"_hi_{tag}")]
 
 
+def with_history(daily: DataFrame, longest: int, keys: Sequence[str] = (), metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add ``<m>_history``: the up to ``longest`` earlier values of the weekday, oldest first.
+
+    Each row can then be scored over a window of its own, and the plan has the same size for any
+    number of windows.
+    """
+    frame = _frame(keys, longest, True)
+    return daily.select("*", *[F.collect_list(F.col(m).cast("double")).over(frame).alias(f"{m}_history") for m in metrics])
+
+
+def history_zscores(df: DataFrame, window: Column, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Replace each ``<m>_history`` by ``<m>_zscore``, scored over the last ``window`` values of it."""
+    plus = lambda total, x: total + x
+    size = lambda m: F.size(f"{m}_history")
+    df = df.withColumns({f"_last_{m}": F.slice(f"{m}_history", F.greatest(size(m) - window + 1, F.lit(1)), window)
+                         for m in metrics})
+    df = df.withColumns({f"_mean_{m}": F.try_divide(F.aggregate(f"_last_{m}", F.lit(0.0), plus), F.size(f"_last_{m}"))
+                         for m in metrics})
+
+    def squares(m: str) -> Column:
+        return F.transform(f"_last_{m}", lambda x: (x - F.col(f"_mean_{m}")) * (x - F.col(f"_mean_{m}")))
+
+    df = df.withColumns({c: v for m in metrics for c, v in {
+        f"_n_{m}": F.size(f"_last_{m}"), f"_lo_{m}": F.array_min(f"_last_{m}"), f"_hi_{m}": F.array_max(f"_last_{m}"),
+        f"_sd_{m}": F.sqrt(F.try_divide(F.aggregate(squares(m), F.lit(0.0), plus), F.size(f"_last_{m}") - 1))}.items()})
+    df = df.withColumns({f"{m}_zscore": zscore_from(F.col(m).cast("double"), m) for m in metrics})
+    return df.drop(*[c for m in metrics for c in (f"{m}_history", f"_last_{m}", *stat_names(m))])
+
+
 def stat_names(tag: str) -> list[str]:
     return [f"_{s}_{tag}" for s in _STATS]
 

@@ -1,56 +1,80 @@
 """Land dropped CSV deliveries and merge them into the invoice line table.
 
-A batch run reads the whole landing history, keeps each file's latest delivery and replaces
-the stored landing tables with the result, so re-running, or receiving a corrected delivery,
-replaces lines keyed by (file_name, line_no) instead of adding them. Valid and rejected lines
-share one checked table, so a file whose new delivery has no valid line still loses its
-superseded lines. The incremental, per-delivery upsert lives in the streaming ingest.
-
-The merged line table is the given invoice lines, untouched, plus the stored valid landed
-lines; it is a union over both stores rather than a copy of the large table.
+The typed lines of every delivery are kept in one table, which only grows: a run checks the deliveries
+that the table lacks and adds their lines, valid or rejected. What counts of a file is its latest
+delivery. Running again, or stopping half way, therefore merges no delivery twice, and what each one
+changed can still be told later.
+
+The merged line table is the given invoice lines, untouched, plus the valid lines that count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.sources import landing as L
+from metricwatch.store import Store
 
+LANDED = "landed"
+DELIVERY = ["file_name", "delivered_at"]
 LINE_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_ts", "price",
                 "customer_id", "country", "loaded_at")
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-def store_latest_deliveries(landing: DataFrame, path: str) -> DataFrame:
-    """Replace each file's stored raw lines by its latest delivery; return the stored rows."""
-    current = L.latest_delivery_lines(landing)
-    _replace(current.drop("copies"), path)
-    cols = ("file_name", "delivered_at", "line_no", *L.RAW_FIELDS)
-    return _read(landing.sparkSession, path, cols)
-
-
-def checked_lines(landing: DataFrame) -> DataFrame:
-    """Every counted line of each file's latest delivery, typed, with its rejection reason."""
-    return L.check_lines(L.latest_delivery_lines(landing))
-
-
-def store_checked_lines(landing: DataFrame, store: str) -> DataFrame:
-    """Replace the stored checked lines and the quarantine; return the checked table."""
-    spark = landing.sparkSession
-    path = f"{store}/landing_checked"
-    _replace(checked_lines(landing), path)
-    checked = _read(spark, path, (*L.TYPED_COLUMNS, "reason", "raw_value"))
-    (L.quarantined_lines(checked).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").parquet(f"{store}/landing_quarantine"))
-    return checked
+def store_latest_deliveries(landing: DataFrame, store: str) -> DataFrame:
+    """Publish each file's raw lines of its latest delivery; return them."""
+    current = L.latest_delivery_lines(landing).drop("copies")
+    return Store(landing.sparkSession, store).publish("latest", current).select(*DELIVERY, "line_no", *L.RAW_FIELDS)
+
+
+def merge_deliveries(landing: DataFrame, store: str) -> DataFrame:
+    """Check and keep the lines of all deliveries not merged before; return those of every delivery.
+
+    A delivery is merged whole: the table shows either all its lines or none.
+    """
+    tables = Store(landing.sparkSession, store)
+    landed = tables.read(LANDED)
+    new = landing if landed is None else landing.join(landed.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+    if landed is None or not new.isEmpty():
+        tables.publish(LANDED, L.check_lines(L.distinct_lines(new)), uuid.uuid4().hex)
+        tables.publish("quarantine", L.quarantined_lines(counting(tables.read(LANDED))))
+    return tables.read(LANDED)
+
+
+def counting(landed: DataFrame) -> DataFrame:
+    """The checked lines of each file's latest delivery."""
+    return landed.join(L.latest_deliveries(landed), DELIVERY, "left_semi")
+
+
+def delivery_changes(landed: DataFrame) -> DataFrame:
+    """What each delivery added, removed and changed of its file's valid lines, and how many it left.
+
+    Lines are compared by number with the file's delivery before. The first one only adds.
+    """
+    by_time = Window.partitionBy("file_name").orderBy("delivered_at")
+    deliveries = (landed.groupBy(*DELIVERY).agg(F.count_if(F.col("reason").isNull()).alias("n_file_lines"))
+                  .withColumn("turn", F.row_number().over(by_time)))
+    deliveries = deliveries.withColumn("turns", F.max("turn").over(Window.partitionBy("file_name")))
+    values = [c for c in L.TYPED_COLUMNS if c not in (*DELIVERY, "line_no")]
+    lines = landed.where("reason is null").join(deliveries, DELIVERY).select(
+        "file_name", "line_no", "turn", "turns", F.struct(*values).alias("line"))
+    of_line = Window.partitionBy("file_name", "line_no").orderBy("turn")
+    stays = F.coalesce(F.lag("turn").over(of_line) == F.col("turn") - 1, F.lit(False))
+    same = F.lag("line").over(of_line).eqNullSafe(F.col("line"))
+    last = F.coalesce(F.lead("turn").over(of_line) != F.col("turn") + 1, F.lit(True)) & (F.col("turn") < F.col("turns"))
+    happened = F.array(
+        F.struct("turn", F.when(~stays, "n_added").when(same, "n_unchanged").otherwise("n_changed").alias("what")),
+        F.when(last, F.struct((F.col("turn") + 1).alias("turn"), F.lit("n_removed").alias("what"))))
+    kinds = ("n_added", "n_removed", "n_changed", "n_unchanged")
+    changes = (lines.select("file_name", happened.alias("happened"))
+               .select("file_name", F.inline(F.array_compact("happened"))).groupBy("file_name", "turn")
+               .agg(*[F.count_if(F.col("what") == k).alias(k) for k in kinds]))
+    return deliveries.join(changes, ["file_name", "turn"], "left").select(
+        *DELIVERY, *[F.coalesce(k, F.lit(0)).cast("bigint").alias(k) for k in kinds],
+        F.col("n_file_lines").cast("bigint").alias("n_file_lines"))
 
 
 def merged_lines(lines: DataFrame, checked: DataFrame) -> DataFrame:
@@ -61,5 +85,5 @@ def merged_lines(lines: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def merge_landing(lines: DataFrame, landing: DataFrame, store: str) -> DataFrame:
-    """Land the current deliveries, then return the merged line table."""
-    return merged_lines(lines, store_checked_lines(landing, store))
+    """Merge the new deliveries, then return the merged line table."""
+    return merged_lines(lines, counting(merge_deliveries(landing, store)))

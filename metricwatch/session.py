@@ -29,14 +29,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def store_location(spark: SparkSession, source: str, name: str) -> str:
-    """A new location for table ``name``, below a folder for the input folder ``source``.
-
-    Every run has its own, so results of earlier runs stay readable; old runs can be deleted
-    when nobody reads them any more.
-    """
+def job_folder(spark: SparkSession, source: str, job: str) -> str:
+    """Where ``job`` publishes what it makes from the input folder ``source``, the same for every run."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/metricwatch/{digest}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/metricwatch/{digest}/{job}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

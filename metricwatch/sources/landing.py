@@ -40,8 +40,12 @@ def latest_delivery_lines(landing: DataFrame) -> DataFrame:
     keeps a shuffle join, so no separate pass is spent sizing it.
     """
     latest = latest_deliveries(landing)
-    current = landing.join(latest, ["file_name", "delivered_at"], "left_semi")
-    return (current.groupBy("file_name", "delivered_at", "line_no")
+    return distinct_lines(landing.join(latest, ["file_name", "delivered_at"], "left_semi"))
+
+
+def distinct_lines(landing: DataFrame) -> DataFrame:
+    """One row per (file_name, delivered_at, line_no), with its number of ``copies``."""
+    return (landing.groupBy("file_name", "delivered_at", "line_no")
             .agg(*[F.any_value(c).alias(c) for c in RAW_FIELDS],
                  F.count(F.lit(1)).alias("copies")))
 

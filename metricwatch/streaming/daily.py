@@ -1,37 +1,33 @@
 """Keep the daily metrics and their scores current while invoice lines stream in.
 
 Lines may arrive days or months after their invoice time, and none is dropped for lateness,
-so no watermark could ever retire per-invoice state. The stream therefore keeps no state in
-executors: each micro-batch aggregates its own lines per (series, day, invoice) and merges
-them, in ``foreachBatch``, into a stored invoice table partitioned by day. Only the day
-partitions the batch touches are rewritten; the daily table's partitions for those days are
-recomputed from them, and optionally the affected weekday rows are rescored.
-
-Stored partial rows carry the id of the micro-batch that wrote them. Rewriting a day first
-drops any rows of the current batch id (left by an attempt that failed before its commit) and
-compacts the earlier batches into one row per invoice, so replaying a micro-batch gives the
-same tables. With the source offsets in the query checkpoint, each arrived line counts
-exactly once across restarts.
+so no watermark could ever retire per-invoice state. The stream therefore keeps a log in the shared
+folder: each micro-batch adds the totals of its own lines per (series, day, invoice), then the new
+rows of the days they touch, and optionally the rows of the days whose score that can change. Nothing
+written earlier is touched; readers take the latest row of each day.
+
+Everything a micro-batch writes is published under the id of its query and its own number. A batch
+that runs again after a failure takes the place of its first attempt, and a query with a new
+checkpoint adds to what others have written. So each arrived line counts exactly once.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
-from metricwatch.functions import columns as C
 from metricwatch.operators import scoring
 from metricwatch.operators.sales import METRICS, daily_from_invoices, invoice_totals
-from metricwatch.session import stage
+from metricwatch.store import MERGED, Store
 
 INVOICE_TABLE = "day_invoices"
 DAILY_TABLE = "daily"
 SCORES_TABLE = "scores"
-STAGING = "_staging"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,9 +40,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def query_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose batch runs now; it lasts as long as the query's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "by-hand"
+
+
+def latest(log: DataFrame, keys: Sequence[str], *keep: str) -> DataFrame:
+    """The row written last of each (series, day); ``written_at`` goes unless it is to be kept."""
+    columns = [c for c in log.columns if c != "written_at" or c in keep]
+    return (log.groupBy(*keys, "day").agg(F.max_by(F.struct(*columns), "written_at").alias("row"))
+            .select("row.*"))
 
 
 def affected_scores(daily: DataFrame, changed_days: DataFrame, keys: Sequence[str],
@@ -69,11 +72,11 @@ def affected_scores(daily: DataFrame, changed_days: DataFrame, keys: Sequence[st
 
 
 class DailyUpsert:
-    """``foreachBatch`` handler that upserts changed days (and rescored days) by partition."""
+    """``foreachBatch`` handler that adds a batch's lines and the new rows of the days they change."""
 
     def __init__(self, store: str, keys: Sequence[str] = (), score: bool = False,
                  window: int = scoring.DEFAULT_WINDOW, threshold: float = scoring.DEFAULT_THRESHOLD):
-        self.store = store.rstrip("/")
+        self.store = store
         self.keys = list(keys)
         self.score = score
         self.window = window
@@ -82,34 +85,37 @@ class DailyUpsert:
             scoring.validate(METRICS, window)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        inv_path = f"{self.store}/{INVOICE_TABLE}"
-        staging = f"{self.store}/{STAGING}"
-        key_cols = [*self.keys, "day", "invoice"]
-        fresh = stage(invoice_totals(lines, self.keys).withColumn("batch_id", F.lit(int(batch_id))),
-                      f"{staging}/fresh")
-        days = fresh.select("day").distinct()
-        if days.isEmpty():
+        tables = Store(lines.sparkSession, self.store)
+        query = query_id(lines.sparkSession)
+        part, now = f"{query}/{batch_id}", F.lit(time.time_ns())
+        fresh = tables.publish(INVOICE_TABLE, invoice_totals(lines, self.keys).sortWithinPartitions("day"), part)
+        # There is at most one row per calendar day here; as a list it is pushed into the scan of the log.
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        if not days:
             return
-        stored = read_if_exists(spark, inv_path)
-        if stored is not None:
-            earlier = (stored.join(days, "day", "left_semi")
-                       .where(F.col("batch_id") != F.lit(int(batch_id)))
-                       .groupBy(*key_cols)
-                       .agg(F.sum("rev").alias("rev"), F.sum("qty").alias("qty"),
-                            F.max("batch_id").alias("batch_id")))
-            merged = earlier.unionByName(fresh)
-        else:
-            merged = fresh
-        # The merged rows are staged before the partitions they were read from are replaced.
-        merged = stage(merged, f"{staging}/merged")
-        _overwrite_days(merged, inv_path)
-        daily_path = f"{self.store}/{DAILY_TABLE}"
-        _overwrite_days(daily_from_invoices(merged, self.keys), daily_path)
+        changed = tables.read(INVOICE_TABLE).where(F.col("day").isin(days))
+        tables.publish(DAILY_TABLE, daily_from_invoices(changed, self.keys).withColumn("written_at", now), part)
         if self.score:
-            daily = spark.read.parquet(daily_path).select(*self.keys, "day", "revenue", "orders", "quantity")
-            scored = affected_scores(daily, days, self.keys, self.window, self.threshold)
-            _overwrite_days(stage(scored, f"{staging}/scored"), f"{self.store}/{SCORES_TABLE}")
+            daily = latest(tables.read(DAILY_TABLE), self.keys)
+            touched = fresh.select("day").distinct()
+            scored = affected_scores(daily, touched, self.keys, self.window, self.threshold)
+            tables.publish(SCORES_TABLE, scored.withColumn("written_at", now), part)
+        self.compact(tables, query, batch_id)
+
+    def compact(self, tables: Store, query: str, batch_id: int) -> None:
+        """Merge what this query's finished batches wrote, once it has become many parts."""
+        def batch(part: str) -> bool:
+            name, _, number = part.rpartition("/")
+            return name == query and int(number) < batch_id
+
+        def totals(log: DataFrame) -> DataFrame:
+            sums = [F.sum(c).alias(c) for c in ("rev", "qty")]
+            return log.groupBy(*self.keys, "day", "invoice").agg(*sums).sortWithinPartitions("day")
+
+        for name in (INVOICE_TABLE, DAILY_TABLE, *[SCORES_TABLE] * self.score):
+            combine = totals if name == INVOICE_TABLE else lambda log: latest(log, self.keys, "written_at")
+            for done in (batch, lambda part: part.startswith(MERGED)):
+                tables.compact(name, combine, done)
 
 
 def start_daily_stream(lines: DataFrame, store: str, checkpoint: str, *, keys: Sequence[str] = (),
@@ -118,7 +124,7 @@ def start_daily_stream(lines: DataFrame, store: str, checkpoint: str, *, keys: S
                        available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start the upsert stream from a streaming DataFrame of invoice lines.
 
-    ``store`` receives the ``day_invoices``, ``daily`` and (with ``score``) ``scores`` tables;
+    Under ``store`` come the ``day_invoices``, ``daily`` and (with ``score``) ``scores`` tables;
     ``checkpoint`` holds the source offsets so a restarted query resumes where it stopped.
     """
     writer = (lines.writeStream
@@ -132,12 +138,11 @@ def start_daily_stream(lines: DataFrame, store: str, checkpoint: str, *, keys: S
 
 def read_daily(spark: SparkSession, store: str, keys: Sequence[str] = ()) -> DataFrame:
     """The stored daily table in the layout of the batch daily metrics."""
-    return spark.read.parquet(f"{store.rstrip('/')}/{DAILY_TABLE}").select(
-        *keys, "day", "revenue", "orders", "quantity")
+    return latest(Store(spark, store).read(DAILY_TABLE), keys).select(*keys, "day", *METRICS)
 
 
 def read_scores(spark: SparkSession, store: str, keys: Sequence[str] = ()) -> DataFrame:
-    cols = [*keys, "day", "revenue", "orders", "quantity", "day_of_week"]
+    cols = [*keys, "day", *METRICS, "day_of_week"]
     for m in METRICS:
         cols += [f"{m}_zscore", f"{m}_anomaly"]
-    return spark.read.parquet(f"{store.rstrip('/')}/{SCORES_TABLE}").select(*cols, "any_anomaly")
+    return latest(Store(spark, store).read(SCORES_TABLE), keys).select(*cols, "any_anomaly")

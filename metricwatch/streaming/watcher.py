@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch.functions import columns as C
-from metricwatch.operators import narrative, reports, subscriptions
+from metricwatch.operators import narrative, reports, scoring, subscriptions
 from metricwatch.operators.sales import keep_sales
 from metricwatch.streaming.daily import read_if_exists
 
@@ -93,13 +93,9 @@ def alerts_for_batch(spark: SparkSession, store: str, log: DataFrame, batch_id:
         return None
     history = history.where(F.col("batch_id") <= batch_id)
     subs = subscriptions.active_subscriptions(log)
-    windows = subscriptions.distinct_windows(subs)
-    if not windows:
-        return None
-    keys = list(subscriptions.SERIES_KEYS)
-    settings = subs.select("subscription_id", *keys, "metric_list", "baseline_window", "threshold")
-    scored = subscriptions.score_subscriptions(history.join(settings, keys).drop(*keys), windows)
-    fresh = scored.where(F.col("batch_id") == batch_id)
+    history = scoring.with_history(history, subscriptions.longest_window(subs), subscriptions.SERIES_KEYS)
+    fresh = subscriptions.score_subscriptions(
+        subscriptions.for_subscriptions(history.where(F.col("batch_id") == batch_id), subs))
     parts = (reports.report_parts(narrative.explain(fresh, F.col("metric_list")), ["subscription_id"])
              .where(F.col("flagged_days") > 0))
     addressing = subs.select("subscription_id", "subject", "sender", "account", "recipient",

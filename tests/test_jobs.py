@@ -10,10 +10,13 @@ import uuid
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from metricwatch.operators import scoring
 from metricwatch.plans import alerting, ingest
 from metricwatch.session import read_table
+from metricwatch.sources import csv
+from metricwatch.store import Store
 
 
 @pytest.fixture
@@ -29,10 +32,10 @@ def test_alert_run_stores_tables_and_appends_outbox(spark, data_dir, store):
     assert first["route"] == "preview" and second["route"] == "send"
     assert first["sender"] == "acct@example.invalid"
     assert first["flagged_days"] == second["flagged_days"] > 0
-    assert spark.read.parquet(f"{store}/outbox").count() == 2
-    assert spark.read.parquet(f"{store}/report").count() == 1
-    daily = spark.read.parquet(f"{store}/daily_metrics").count()
-    assert spark.read.parquet(f"{store}/scored_days").count() == daily == first["total_days"]
+    tables = Store(spark, store)
+    assert sorted(r.route for r in tables.read("outbox").collect()) == ["preview", "send"]
+    assert tables.read("report").count() == 1
+    assert tables.read("scored_days").count() == tables.read("daily_metrics").count() == first["total_days"]
 
 
 def test_alert_run_rejects_bad_settings(spark, data_dir, store):
@@ -50,19 +53,52 @@ def test_merge_twice_changes_nothing(spark, data_dir, store):
     n_once = once.count()
     twice = ingest.merge_landing(lines, landing, store)
     assert twice.count() == n_once
-    valid = ingest.store_checked_lines(landing, store).where("reason is null").count()
+    valid = ingest.counting(ingest.merge_deliveries(landing, store)).where("reason is null").count()
     assert n_once == lines.count() + valid
 
 
+def plain_history(rows):
+    """Merge deliveries one after another into a dictionary of lines by file."""
+    held, out = {}, set()
+    for name, at in sorted({(r.file_name, r.delivered_at) for r in rows}, key=lambda d: d[1]):
+        new = {r.line_no: tuple(r)[3:-2] for r in rows if (r.file_name, r.delivered_at) == (name, at) and r.reason is None}
+        old = held.get(name, {})
+        both = new.keys() & old.keys()
+        same = sum(new[k] == old[k] for k in both)
+        out.add((name, at, len(new) - len(both), len(old) - len(both), len(both) - same, same, len(new)))
+        held[name] = new
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_changes_equal_merging_one_by_one(spark, data_dir, store, folder):
+    landing = read_table(spark, f"{data_dir}/{folder}", "landing_rows")
+    middle = landing.selectExpr("percentile_approx(delivered_at, 0.5)").first()[0]
+    ingest.merge_deliveries(landing.where(F.col("delivered_at") < middle), store)  # the rest comes later
+    landed = ingest.merge_deliveries(landing, store)
+    assert {tuple(r) for r in ingest.delivery_changes(landed).collect()} == plain_history(landed.collect())
+    assert ingest.merge_deliveries(landing, store).count() == landed.count()
+
+
+def test_a_delivery_without_valid_lines_empties_its_file(spark, store):
+    fields = ", ".join(f"{c} string" for c in ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
+                                               "customer_id", "country"))
+    line = lambda day, n, quantity: ("a.csv", dt.datetime(2024, 1, day), n, "1", "A", None, quantity, None, "1.0", None, None)
+    rows = [line(1, 1, "1"), line(1, 2, "2"), line(2, 1, "bad"), line(3, 1, "1"), line(3, 1, "1"), line(4, 1, "3")]
+    landing = spark.createDataFrame(rows, f"file_name string, delivered_at timestamp, line_no bigint, {fields}")
+    changes = ingest.delivery_changes(ingest.merge_deliveries(landing, store)).orderBy("delivered_at").collect()
+    assert [tuple(r)[2:] for r in changes] == [(2, 0, 0, 0, 2), (0, 2, 0, 0, 0), (1, 0, 0, 0, 1), (0, 0, 1, 0, 1)]
+
+
 def test_subscription_reports_replace_earlier_runs(spark, data_dir, store):
     tables = f"{data_dir}/sf0.001"
     lines, log = read_table(spark, tables, "invoice_lines"), read_table(spark, tables, "alert_subscriptions")
     first = {r["subscription_id"]: r["html"] for r in alerting.subscription_alert_run(lines, log, store).collect()}
     alerting.subscription_alert_run(lines, log, store).collect()
     stored = {r["subscription_id"]: r["html"]
-              for r in spark.read.parquet(f"{store}/subscription_reports").collect()}
+              for r in Store(spark, store).read("report").collect()}
     assert stored == first
-    assert spark.read.parquet(f"{store}/subscription_outbox").count() == 2 * len(first)
+    assert Store(spark, store).read("outbox").count() == 2 * len(first)
 
 
 def _brute_force(values, window=8, min_history=3):
@@ -105,4 +141,38 @@ def test_alert_run_per_market(spark, data_dir, store):
     daily = sales.daily_metrics(lines, ["country"]).groupBy("country").count().collect()
     assert {r["country"]: r["total_days"] for r in rows} == {r["country"]: r["count"] for r in daily}
     assert all(r["html"].startswith("<!DOCTYPE html>") for r in rows)
-    assert spark.read.parquet(f"{store}/report").count() == len(rows)
+    assert Store(spark, store).read("report").count() == len(rows)
+
+
+# Made up for the test: quoted text with line breaks, quotes and backslashes, a stray header and bad values.
+EXPORT = """Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
+1,A,"two
+lines, ""quoted"" \\ and more",2,2024-01-01 10:00:00,1.5,20000001.0,X
+Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
+2,A,,1O,2024-01-01 10:00:00,1.5,,X
+3,A,NA,1,2024-13-01 10:00:00,1.5,,X
+"""
+
+
+def test_alert_run_from_csv_files(spark, store, tmp_path):
+    (tmp_path / "broken lines.csv").write_text(EXPORT)
+    (tmp_path / "plain.csv").write_text("Invoice,Quantity,InvoiceDate,Price\n4,1,1/2/2024 9:30,2\nC5,-1,1/2/2024 9:40,2\n")
+    row = alerting.csv_alert_run(spark, str(tmp_path), store, account="acct@example.invalid").first()
+    assert tuple(row)[:10] == (2, 6, 3, 1, 1, 1, 0, 0, 0, 2)
+    rejected = {(r.file_name, r.reason, r.raw_value) for r in Store(spark, store).read("rejected").collect()}
+    assert ("broken lines.csv", "bad_quantity", "1O") in rejected and len(rejected) == 3
+    texts = {r.description for r in Store(spark, store).read("csv_records").collect()}
+    assert 'two\nlines, "quoted" \\ and more' in texts
+    with pytest.raises(ValueError, match="2024-13-01"):
+        alerting.csv_alert_run(spark, str(tmp_path), store, account="acct@example.invalid", strict=True)
+
+
+def test_files_without_quoted_line_breaks_are_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Invoice,Quantity,InvoiceDate,Price\n" + "1,1,2024-01-01 10:00:00,2\n" * 9000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        lines = csv.read_transactions_csv(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 3 and lines.count() == 9000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

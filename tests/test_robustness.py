@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_a_delivery_in_two_batches_keeps_all_lines(spark, data_dir):
     name = rows.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()[0]
     first = rows.where(F.col("file_name") == name).agg(F.min("delivered_at")).first()[0]
     rows = rows.where((F.col("file_name") == name) & (F.col("delivered_at") == first))
-    store = jobs.store_location(spark, data_dir, "split")
+    store = f"{jobs.job_folder(spark, data_dir, 'split')}-{uuid.uuid4().hex}"
     apply = stream.LandingUpsert(store)
     parts = [rows.where("line_no % 2 = 0"), rows.where("line_no % 2 = 1")]
     for batch, part in enumerate([*parts, parts[0]]):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.operators import narrative, reports, sales, scoring
 from metricwatch.sources.csv import read_transactions_csv
+from metricwatch.store import Store
 
 MONDAY = dt.date(2024, 1, 1)
 
@@ -246,12 +247,13 @@ def test_routing(spark, ready, recipient, route):
 
 
 def test_sink_keeps_only_the_second_write(spark, tmp_path):
-    path = str(tmp_path / "reports")
+    tables = Store(spark, str(tmp_path))
     first = reports.build_reports(_report_input(spark, {0}, keys=("a", "b")), ["k"])
-    reports.write_reports(first, path, ["k"])
+    kept = tables.publish("report", first, split=["k"])
     second = reports.build_reports(_report_input(spark, {1}, keys=("c",)), ["k"])
-    reports.write_reports(second, path, ["k"])
-    back = spark.read.parquet(path).collect()
+    tables.publish("report", second, split=["k"])
+    back = tables.read("report").collect()
+    assert sorted(r["k"] for r in kept.collect()) == ["a", "b"]  # still there for those who read it
     assert [r["k"] for r in back] == ["c"]
     assert back[0]["html"] == second.first()["html"]
 
@@ -288,3 +290,49 @@ def test_fixed_and_per_row_metric_lists_explain_alike(spark, data_dir, metrics):
     assert sorted(fixed.collect()) == sorted(per_row.collect())
     a = narrative.metric_directions(scored.where("any_anomaly"), metrics).collect()
     assert all(r["metric"] in metrics for r in a)
+
+
+def test_every_sentence_is_true(spark):
+    """All 27 ways in which three metrics can be unflagged, up or down."""
+    rows = [(dt.date(2024, 3, 5), *[x for s in signs for x in (3.0 * s, s != 0)]) for signs in itertools.product((-1, 0, 1), repeat=3)]
+    fields = ", ".join(f"{m}_zscore double, {m}_anomaly boolean" for m in ("revenue", "orders", "quantity"))
+    words = {"revenue": "revenue", "orders": "orders", "quantity": "quantity|items sold"}
+    for r in narrative.explain(spark.createDataFrame(rows, f"day date, {fields}")).collect():
+        ways = {m: r[f"{m}_zscore"] for m in words if r[f"{m}_anomaly"]}
+        if not ways:
+            assert r.summary is None
+            continue
+        assert r.summary.startswith("On March 05, 2024 ")
+        ups, downs = (len(re.findall(p, r.summary)) for p in ("increased|spike", "decreased|drop"))
+        one_way = len({z > 0 for z in ways.values()}) == 1
+        assert not ups or any(z > 0 for z in ways.values())
+        assert not downs or any(z < 0 for z in ways.values())
+        assert "same way" not in r.summary or (len(ways) == 3 and not one_way)
+        assert "no two" not in r.summary
+        for m in re.findall(r"No flag for (?:the number of )?(\w+)", r.summary):
+            assert m not in ways
+
+
+def test_an_empty_series_is_described(spark):
+    from metricwatch.operators import profiling
+    rows = profiling.describe(spark.createDataFrame([], "day date, revenue double, orders bigint, quantity bigint")).collect()
+    assert {r.metric: r.n for r in rows} == dict.fromkeys(("day", "revenue", "orders", "quantity"), 0)
+    assert all(r["max"] is None and r.mean is None for r in rows)
+
+
+def test_first_rows_are_the_earliest_not_the_most_extreme(spark):
+    from metricwatch.operators import profiling
+    days = spark.createDataFrame([(dt.date(2024, 1, n), float(n)) for n in range(1, 30)], "day date, z double")
+    assert [r.day.day for r in profiling.earliest(days.orderBy(F.desc("z")), 3).collect()] == [1, 2, 3]
+
+
+def test_scores_from_histories_equal_window_scores(spark):
+    values = [5, 5, 5, 5, 6, 4, 10, 20, 10, 30, 7, 7, 7, 7, 7, 8]
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(weeks=n), float(v), n, v) for n, v in enumerate(values)]
+    daily = spark.createDataFrame(rows, "day date, revenue double, orders bigint, quantity bigint")
+    for window in (3, 5, 8):
+        want = scoring.score(daily, window=window).orderBy("day").collect()
+        got = scoring.history_zscores(scoring.with_history(daily, 8), F.lit(window)).orderBy("day").collect()
+        for g, w in zip(got, want):
+            for m in ("revenue_zscore", "orders_zscore", "quantity_zscore"):
+                assert g[m] == w[m] or g[m] == pytest.approx(w[m], rel=1e-12)
