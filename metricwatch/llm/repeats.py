@@ -1,10 +1,13 @@
 """Remove long word passages that an earlier document already has.
 
-Words are compared in windows of 13. Few windows occur in two documents, so they are found in two steps:
+Words are compared in windows of 13. Windows are the edges of a graph of word sequences, and few of them
+occur in two documents, so the graph is compacted before anything is compared:
 
-1. Consecutive windows that share their least 6-word hash form a path. Windows on paths whose hash
-   only one document has cannot be repeated. All others are candidates.
-2. Candidates meet by a 128-bit hash of their words, and the smallest document keeps each.
+1. Consecutive windows that share their least 6-word hash form a path, which is one row. Where all documents
+   with that hash have the same path, it does not branch, and the path is compared whole: the smallest
+   document keeps it. A hash that only one document has cannot be repeated.
+2. Where paths branch, one document of each different path takes part with its single windows. They meet by a
+   128-bit hash of their words, and the smallest document keeps each.
 
 Each task first settles what its own documents share and sends one row on for it. However many
 documents have a phrase, with whatever around it, few rows meet under one key. A found span carries
@@ -31,10 +34,10 @@ WINDOW = 13
 PARTS = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")  # a word and what is before it
 SEED_WORDS = 6
 WORDS_AT_ONCE = 1 << 20
-# A negative count of windows marks a span that its task has settled; none, a hash that it shares.
-PATHS = pa.schema({"meet": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
-EDGES = pa.schema({"meet": pa.int64(), "check": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(),
-                   "windows": pa.int32()})
+# What a row is: open to comparison, a sign that paths with this hash branch, or settled by its task.
+OPEN, BRANCHES, SINGLE, REPEATED = range(4)
+SPANS = pa.schema({"meet": pa.int64(), "check": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(),
+                   "windows": pa.int32(), "kind": pa.int8()})
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,15 +59,21 @@ def rolled(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def paths_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and hash of each path of a document."""
-    seeds = rolled(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), SEED_WORDS)
-    n = len(words) - WINDOW + 1
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Both halves of the 128-bit hash of each word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "<u8").reshape(-1, 2).T
+
+
+def paths_of(words: list[bytes], _: list | None = None) -> tuple[np.ndarray, ...]:
+    """The paths of a document: first window, number of windows, hash, check and kind."""
+    first, second = word_hashes(words)
+    seeds, checks = rolled(first, SEED_WORDS), rolled(second, WINDOW)
+    n = len(checks)
     least = seeds[:n].copy()
     for j in range(1, WINDOW - SEED_WORDS + 1):
         np.minimum(least, seeds[j:j + n], out=least)
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return starts, np.diff(np.r_[starts, n]), least[starts]
+    return starts, np.diff(np.r_[starts, n]), least[starts], np.add.reduceat(checks, starts), np.full(len(starts), OPEN)
 
 
 def covered(spans: list, n: int) -> np.ndarray:
@@ -76,15 +85,6 @@ def covered(spans: list, n: int) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def window_hashes(words: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both halves of the 128-bit hash of the words in the windows that start at ``at``."""
-    text = b" ".join(words)
-    begin = np.cumsum([0, *(len(w) + 1 for w in words)])
-    data = b"".join(xxhash.xxh3_128_digest(text[a:b]) for a, b in
-                    zip(begin[at].tolist(), (begin[at + WINDOW] - 1).tolist()))
-    return tuple(np.frombuffer(data, "<u8").reshape(-1, 2).T)
-
-
 def gathered(read: Callable, settle: Callable) -> Callable:
     """A task that reads documents and settles about a million words at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +108,6 @@ def gathered(read: Callable, settle: Callable) -> Callable:
     return run
 
 
-def joined(settled: np.ndarray, text: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Where spans begin when settled rows that follow each other in a text become one."""
-    follows = np.r_[False, settled[:-1] & (text[1:] == text[:-1]) & (start[1:] == (start + windows)[:-1])]
-    return np.flatnonzero(settled & ~follows)
-
-
 def groups(order: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``order`` where a group of equal keys starts, and the sizes of the groups."""
     new = np.r_[True, np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)]
@@ -121,66 +115,88 @@ def groups(order: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begin, np.diff(np.r_[begin, len(order)])
 
 
-def settle_paths(doc, text, start, windows, meet) -> pa.RecordBatch:
-    """Paths whose hash several of these documents have are candidates; the others are sent on."""
-    order = np.lexsort((doc, meet))
-    begin, sizes = groups(order, meet)
-    several = doc[order][begin] < doc[order][begin + sizes - 1]
-    settled = np.empty(len(doc), bool)
-    settled[order] = np.repeat(several, sizes)
-    spans = joined(settled, text, start, windows)
-    total = np.add.reduceat(np.where(settled, windows, 0), spans) if len(spans) else spans
-    one, rest = order[begin][several], np.flatnonzero(~settled)
-    rows = np.concatenate([rest, one, spans])
-    return number_batch([np.concatenate([meet[rest], meet[one], scattered(doc[spans], start[spans])]),
-                         doc[rows], start[rows].astype(np.int32),
-                         np.concatenate([windows[rest], 0 * one, -total]).astype(np.int32)], PATHS)
+def settled_rows(kind: int, chosen: np.ndarray, doc, text, start, windows, check) -> tuple:
+    """Columns of the chosen rows; those that follow each other in a text become one span."""
+    follows = np.r_[False, chosen[:-1] & (text[1:] == text[:-1]) & (start[1:] == (start + windows)[:-1])]
+    at = np.flatnonzero(chosen & ~follows)
+    total = lambda x: np.add.reduceat(np.where(chosen, x, np.zeros_like(x)), at) if len(at) else x[:0]
+    return scattered(doc[at], start[at]), total(check), doc[at], start[at], total(windows), np.full(len(at), kind)
 
 
-def candidate_edges(words: list[bytes], spans: list | None) -> tuple | None:
-    """Place and hash of each candidate window."""
-    at = np.flatnonzero(covered(spans or [], len(words) - WINDOW + 1))
-    return (at, *window_hashes(words, at)) if len(at) else None
+def batch_of(*parts: tuple) -> pa.RecordBatch:
+    kinds = (np.uint64, np.uint64, np.int64, np.int32, np.int32, np.int8)
+    return number_batch([np.concatenate(c).astype(t) for c, t in zip(zip(*parts), kinds)], SPANS)
 
 
-def settle_edges(doc, text, start, meet, check) -> pa.RecordBatch:
+def settle_paths(doc, text, start, windows, meet, check, kind) -> pa.RecordBatch:
+    """Compare the paths of these documents; what other tasks must know of them is sent on."""
+    order = np.lexsort((doc, check, meet))
+    begin, sizes = groups(order, meet, check)
+    first = np.repeat(doc[order][begin], sizes)
+    repeated, single = np.empty((2, len(doc)), bool)
+    repeated[order] = first < doc[order]
+    begin, sizes = groups(order, meet)
+    docs, checks = doc[order], check[order]
+    branch = (np.minimum.reduceat(docs, begin) < np.maximum.reduceat(docs, begin)) & (checks[begin] != checks[begin + sizes - 1])
+    single[order] = np.repeat(branch, sizes)
+    single &= ~repeated
+    columns = (doc, text, start, windows, check)
+    one, rest = order[begin][branch], np.flatnonzero(~repeated & ~single)
+    return batch_of((meet[rest], check[rest], doc[rest], start[rest], windows[rest], kind[rest]),
+                    (meet[one], check[one], doc[one], start[one], windows[one], np.full(len(one), BRANCHES)),
+                    settled_rows(SINGLE, single, *columns), settled_rows(REPEATED, repeated, *columns))
+
+
+def single_windows(words: list[bytes], spans: list | None) -> tuple | None:
+    """The windows to be compared one by one, and the spans that are settled already."""
+    spans = spans or []
+    first, second = word_hashes(words)
+    at = np.flatnonzero(covered([s for s in spans if s["kind"] == SINGLE], len(words) - WINDOW + 1))
+    done = [s for s in spans if s["kind"] == REPEATED]
+    start, windows, check = (np.array([s[k] for s in done], np.int64) for k in ("start", "windows", "check"))
+    if not len(at) and not done:
+        return None
+    return (np.r_[at, start], np.r_[np.ones_like(at), windows], np.r_[rolled(first, WINDOW)[at], scattered(start, windows)],
+            np.r_[rolled(second, WINDOW)[at], check.view(np.uint64)],
+            np.repeat([OPEN, REPEATED], [len(at), len(done)]))
+
+
+def settle_windows(doc, text, start, windows, meet, check, kind) -> pa.RecordBatch:
     """Windows that a smaller one of these documents has are repeated; the others are sent on."""
     order = np.lexsort((doc, check, meet))
     begin, sizes = groups(order, meet, check)
-    first = np.empty_like(doc)
-    first[order] = np.repeat(doc[order][begin], sizes)
-    settled = first < doc
-    spans = joined(settled, text, start, np.ones_like(start))
-    total = np.add.reduceat(settled.astype(np.int64), spans) if len(spans) else spans
-    checks = np.add.reduceat(np.where(settled, check, np.uint64(0)), spans) if len(spans) else check[:0]
-    rest = np.flatnonzero(~settled)
-    rows = np.concatenate([rest, spans])
-    return number_batch([np.concatenate([meet[rest], scattered(doc[spans], start[spans])]),
-                         np.concatenate([check[rest], checks]), doc[rows], start[rows].astype(np.int32),
-                         np.concatenate([np.ones_like(rest), -total]).astype(np.int32)], EDGES)
-
-
-def candidates(docs: DataFrame) -> DataFrame:
-    """Spans of windows that may be in several documents: doc_id, start, windows."""
-    paths = docs.select("doc_id", "text").mapInArrow(
-        gathered(lambda words, _: paths_of(words), settle_paths), from_arrow_schema(PATHS))
-    same = Window.partitionBy("meet")
-    shared = (F.min("doc_id").over(same) < F.max("doc_id").over(same)) | (F.min("windows").over(same) <= 0)
-    return (paths.withColumn("shared", shared).where("shared and windows <> 0")
-            .select("doc_id", "start", F.abs("windows").alias("windows")))
+    repeated = np.empty(len(doc), bool)
+    repeated[order] = np.repeat(doc[order][begin], sizes) < doc[order]
+    done = kind == REPEATED
+    rest = np.flatnonzero(~repeated & ~done)
+    columns = (doc, text, start, windows, check)
+    return batch_of((meet[rest], check[rest], doc[rest], start[rest], windows[rest], kind[rest]),
+                    settled_rows(REPEATED, repeated & ~done, *columns), settled_rows(REPEATED, done, *columns))
+
+
+def compared_paths(docs: DataFrame) -> DataFrame:
+    """Spans that are repeated as whole paths, and spans whose windows have to be compared one by one."""
+    paths = docs.select("doc_id", "text").mapInArrow(gathered(paths_of, settle_paths), from_arrow_schema(SPANS))
+    hash_, path = Window.partitionBy("meet"), Window.partitionBy("meet", "check")
+    marked = F.max("kind").over(hash_) == BRANCHES
+    differ = lambda c: F.min(c).over(hash_) < F.max(c).over(hash_)
+    found = (F.when(F.col("kind") != OPEN, F.col("kind")).when(F.min("doc_id").over(path) < F.col("doc_id"), REPEATED)
+             .when(marked | (differ("doc_id") & differ("check")), SINGLE))
+    return (paths.withColumn("found", found).where(F.col("found") > BRANCHES)
+            .select("doc_id", "start", "windows", "check", F.col("found").cast("int").alias("kind")))
 
 
 def repeated(docs: DataFrame) -> DataFrame:
     """Spans of 13-word windows that a document with a smaller doc_id has.
 
-    One row per span: doc_id, start (word), windows, check (sum of half the hash of each window).
+    One row per span: doc_id, start (word), windows, check (sum of a hash of each window).
     Documents without an id neither lose words nor count as earlier ones.
     """
-    edges = with_spans(docs, candidates(docs)).mapInArrow(
-        gathered(candidate_edges, settle_edges), from_arrow_schema(EDGES))
+    windows = with_spans(docs, compared_paths(docs)).mapInArrow(
+        gathered(single_windows, settle_windows), from_arrow_schema(SPANS))
     first = F.min("doc_id").over(Window.partitionBy("meet", "check"))
-    return (edges.withColumn("first", first).where("windows < 0 or first < doc_id")
-            .select("doc_id", "start", F.abs("windows").alias("windows"), "check"))
+    return (windows.withColumn("first", first).where((F.col("kind") == REPEATED) | (F.col("first") < F.col("doc_id")))
+            .select("doc_id", "start", "windows", "check"))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -200,10 +216,7 @@ def kept_words(text: str | None, spans: list | None) -> tuple[list[bytes], np.nd
     if spans is not None and len(spans) and len(words) >= WINDOW:
         n = len(words) - WINDOW + 1
         start, windows, check = (np.array([s[k] for s in spans], np.int64) for k in ("start", "windows", "check"))
-        at = np.flatnonzero(covered(spans, n))
-        sums = np.zeros(n + 1, np.uint64)
-        sums[at + 1] = window_hashes(words, at)[1]
-        sums = np.cumsum(sums, dtype=np.uint64)
+        sums = np.r_[np.uint64(0), np.cumsum(rolled(word_hashes(words)[1], WINDOW), dtype=np.uint64)]
         right = start + windows <= n
         right[right] = sums[(start + windows)[right]] - sums[start[right]] == check[right].view(np.uint64)
         change = np.zeros(len(words) + 1, np.int64)
