@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from metricwatch.llm.batches import map_rows, number_batch
+from metricwatch.llm.batches import free_name, map_rows, number_batch
 from metricwatch.session import read_table
 
 WINDOW = 13
@@ -204,9 +204,10 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Both joins take all columns of the documents, so Spark deals the texts out only once.
     """
-    of_doc = spans.groupBy(F.col("doc_id").alias("span_doc_id")).agg(
+    key = free_name(docs, "span_doc_id")
+    of_doc = spans.groupBy(F.col("doc_id").alias(key)).agg(
         F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
-    return docs.join(of_doc, F.col("doc_id") == F.col("span_doc_id"), "left").drop("span_doc_id")
+    return docs.join(of_doc, F.col("doc_id") == F.col(key), "left").drop(key)
 
 
 def kept_words(text: str | None, spans: list | None) -> tuple[list[bytes], np.ndarray]:

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.llm.batches import free_name
 from metricwatch.session import read_table
 
 
@@ -146,18 +147,18 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     none. Rows without an id are not indexed and are searched by every rule; rows that share an
     id share its postings. An existing column ``secrets`` is replaced.
     """
-    found = candidates(docs, rules).select(F.col("doc_id").alias("found_id"),
-                                           F.col("rules").alias("found_rules"))
-    joined = docs.join(found, F.col("doc_id") == F.col("found_id"), "left")
+    key, names = (free_name(docs, name) for name in ("found_id", "found_rules"))
+    found = candidates(docs, rules).select(F.col("doc_id").alias(key), F.col("rules").alias(names))
+    joined = docs.join(found, F.col("doc_id") == F.col(key), "left")
     text, parts = F.coalesce("text", F.lit("")), []
     for order, rule in enumerate(rules):
         places = spans(text, rule, order)
         if trigram_query(rule.pattern):
-            wanted = F.col("doc_id").isNull() | F.array_contains("found_rules", rule.name)
+            wanted = F.col("doc_id").isNull() | F.array_contains(names, rule.name)
             places = F.when(wanted, places)
         parts.append(F.coalesce(places, F.array().cast(
             "array<struct<start:int,rank:int,stop:int,size:int>>")))
-    return joined.withColumn("secrets", F.sort_array(F.concat(*parts))).drop("found_id", "found_rules")
+    return joined.withColumn("secrets", F.sort_array(F.concat(*parts))).drop(key, names)
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
