@@ -72,6 +72,11 @@ def calendar_day(ts: str | Column = "invoice_ts") -> Column:
     return F.to_date(c.cast("timestamp_ntz"))
 
 
+def utc_date(instant: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86400).cast("int"))
+
+
 def weekday_name(day: str | Column = "day") -> Column:
     """Full English weekday name, 'Monday' to 'Sunday', independent of the session locale."""
     names = F.array(*[F.lit(n) for n in

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
-from metricwatch.operators import (causes, history, narrative, profiling, reports, sales, scoring,
-                                   subscriptions, tuning)
+from metricwatch.operators import (causes, customers, episodes, feed, history, intraday, narrative, profiling, reports,
+                                   sales, scoring, subscriptions, tuning)
 from metricwatch.operators.sales import METRICS
 from metricwatch.plans import alerting, ingest
 from metricwatch.sources import landing
@@ -502,3 +502,25 @@ def scores_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every market with sketched order counts, for very many series."""
     daily = sales.daily_metrics(_lines(spark, tables_dir), ["country"], approx_orders=True)
     return scoring.score(daily, METRICS, keys=["country"])
+
+
+def flagged_day_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether new, returning or guest customers made each flagged day unusual."""
+    return customers.flagged_day_customer_groups(_lines(spark, tables_dir))
+
+
+# More ways to watch --------------------------------------------------------------------------
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of flagged days of the shop, every market and every product."""
+    return episodes.alert_episodes(_lines(spark, tables_dir))
+
+
+def intraday_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours at which a day already looked unusual, and whether the whole day confirmed it."""
+    return intraday.intraday_alerts(_lines(spark, tables_dir))
+
+
+def feed_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the arriving lines themselves were unusual: doubled, incomplete or broken."""
+    return feed.feed_quality_scores(_lines(spark, tables_dir))

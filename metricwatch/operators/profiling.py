@@ -17,7 +17,8 @@ from metricwatch.operators.sales import METRICS
 
 
 
-def _missing(df: DataFrame, name: str) -> Column:
+def missing(df: DataFrame, name: str) -> Column:
+    """Whether a value is null, or no number in a floating column."""
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)
@@ -45,7 +46,7 @@ def missing_values(df: DataFrame) -> DataFrame:
     """Missing count (null, or NaN for floating columns) and percentage per column."""
     names = df.columns
     counts = df.agg(F.count(F.lit(1)).alias("_n"),
-                    *[F.count_if(_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(names)])
+                    *[F.count_if(missing(df, c)).alias(f"_m{i}") for i, c in enumerate(names)])
     rows = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                        F.col(f"_m{i}").cast("bigint").alias("n_missing"))
                               for i, c in enumerate(names)]))
@@ -59,12 +60,16 @@ def date_range(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     return df.agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
 
 
+def quality_issues() -> dict[str, Column]:
+    """The known data issues that a line can show; nulls may leave one undecided."""
+    return {"negative_quantity": F.col("quantity") < 0,
+            "cancelled": F.col("invoice").cast("string").startswith("C"),
+            "zero_price": F.col("price") == 0,
+            "negative_price": F.col("price") < 0}
+
+
 def _quality_measures() -> list[Column]:
-    inv = F.col("invoice").cast("string")
-    return [F.count_if(F.col("quantity") < 0).cast("bigint").alias("negative_quantity"),
-            F.count_if(inv.startswith("C")).cast("bigint").alias("cancelled"),
-            F.count_if(F.col("price") == 0).cast("bigint").alias("zero_price"),
-            F.count_if(F.col("price") < 0).cast("bigint").alias("negative_price")]
+    return [F.count_if(holds).cast("bigint").alias(name) for name, holds in quality_issues().items()]
 
 
 def quality_counts(df: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def raw_profile(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     """
     names = df.columns
     aggs = [F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"),
-            *[F.count_if(_missing(df, c)).cast("bigint").alias(f"_m{i}") for i, c in enumerate(names)],
+            *[F.count_if(missing(df, c)).cast("bigint").alias(f"_m{i}") for i, c in enumerate(names)],
             *_quality_measures()]
     one = df.agg(*aggs)
 

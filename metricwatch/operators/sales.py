@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions import columns as C
@@ -124,3 +124,19 @@ def daily_from_invoices(invoices: DataFrame, keys: Sequence[str] = ()) -> DataFr
         (F.coalesce(F.sum("rev"), F.lit(0)).cast("double")).alias("revenue"),
         F.count("invoice").alias("orders"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"))
+
+
+def daily_steps(lines: DataFrame, step: Column) -> DataFrame:
+    """What each step adds to its day's metrics: (day, step, rev, orders, qty).
+
+    ``step`` orders the lines of a day, such as the hour of sale or the date of loading. An invoice is
+    an order of the first step that has a line of it, so steps add up to the distinct orders.
+    """
+    parts = (keep_sales(lines).where(F.col("invoice_ts").isNotNull())
+             .select(C.calendar_day().alias("day"), "invoice", step.alias("step"), C.exact_revenue().alias("rev"), "quantity")
+             .groupBy("day", "invoice", "step").agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
+    first = F.row_number().over(Window.partitionBy("day", "invoice").orderBy("step")) == 1
+    return parts.withColumn("first", first).groupBy("day", "step").agg(
+        F.coalesce(F.sum("rev"), F.lit(0)).alias("rev"),
+        F.count(F.when(F.col("first"), F.col("invoice"))).alias("orders"),
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("qty"))

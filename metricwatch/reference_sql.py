@@ -514,3 +514,78 @@ FLAGGED_DAY_REVENUE_DRIVERS_SQL = f"""
          CASE WHEN q0 > 0 THEN round(price, 4) END AS price_effect,
          CASE WHEN q0 > 0 THEN round(r1 - r0 - (q1 - q0) * r0 / q0 - price, 4) END AS mix_effect
   FROM flagged JOIN total USING (day)"""
+
+_SERIES_DAYS = f"""
+  SELECT 'overall' AS series_kind, NULL::VARCHAR AS series_value, * FROM ({DAILY})
+  UNION ALL SELECT 'country', * FROM ({_daily('country')})
+  UNION ALL SELECT 'stock_code', * FROM ({_daily('stock_code')})"""
+ALERT_EPISODES_SQL = f"""
+  WITH days AS ({_SERIES_DAYS}),
+  base AS (SELECT series_kind, series_value, day, revenue - avg(revenue) OVER (
+             PARTITION BY series_kind, series_value, dayofweek(day) ORDER BY day
+             ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS excess FROM days),
+  scored AS ({_scored("SELECT * FROM days", "series_kind, series_value")}),
+  placed AS (SELECT *, row_number() OVER all_days - row_number() OVER like_days AS island FROM scored
+             WINDOW all_days AS (PARTITION BY series_kind, series_value ORDER BY day),
+                    like_days AS (PARTITION BY series_kind, series_value, any_anomaly ORDER BY day)),
+  flagged AS (SELECT p.*, b.excess, row_number() OVER (PARTITION BY p.series_kind, p.series_value ORDER BY p.day) AS n
+              FROM placed p JOIN base b ON p.series_kind = b.series_kind AND p.day = b.day
+                AND p.series_value IS NOT DISTINCT FROM b.series_value WHERE any_anomaly),
+  peaks AS (SELECT series_kind, series_value, island, day, metric, z, row_number() OVER (
+              PARTITION BY series_kind, series_value, island ORDER BY round(abs(z), 9) DESC, day, place) AS rank
+            FROM (SELECT *, unnest(['revenue', 'orders', 'quantity']) AS metric, unnest([1, 2, 3]) AS place,
+                         unnest([revenue_zscore, orders_zscore, quantity_zscore]) AS z FROM flagged) WHERE z IS NOT NULL),
+  runs AS (SELECT series_kind, series_value, island, min(day) AS first_day, max(day) AS last_day,
+                  count(*)::BIGINT AS n_days, round(sum(excess), 6) AS excess_revenue,
+                  bool_or(day IN (SELECT day FROM scored WHERE series_kind = 'overall' AND any_anomaly)) AS also_overall
+           FROM flagged GROUP BY ALL)
+  SELECT r.* EXCLUDE (island), p.day AS peak_day, p.metric AS peak_metric, p.z AS peak_zscore
+  FROM runs r JOIN peaks p ON p.rank = 1 AND r.island = p.island AND r.series_kind = p.series_kind
+    AND r.series_value IS NOT DISTINCT FROM p.series_value"""
+
+_SALE_HOURS = f"""
+  SELECT CAST(invoice_ts AS DATE) AS day, hour(invoice_ts) AS h, invoice, quantity, price
+  FROM invoice_lines WHERE {_SALE} AND invoice_ts IS NOT NULL"""
+INTRADAY_ALERTS_SQL = f"""
+  WITH sold AS ({_SALE_HOURS}),
+  running AS (SELECT d.day, t.hour, coalesce(sum(quantity * price), 0)::DOUBLE AS revenue,
+                     count(DISTINCT invoice)::BIGINT AS orders, coalesce(sum(quantity), 0)::BIGINT AS quantity
+              FROM (SELECT DISTINCT day FROM sold) d CROSS JOIN (SELECT unnest(range(24))::INTEGER AS hour) t
+              LEFT JOIN sold s ON s.day = d.day AND s.h <= t.hour GROUP BY ALL)
+  SELECT day, hour, revenue, orders, quantity,
+         concat_ws(',', CASE WHEN revenue_anomaly THEN 'revenue' END, CASE WHEN orders_anomaly THEN 'orders' END,
+                   CASE WHEN quantity_anomaly THEN 'quantity' END) AS flagged_metrics,
+         day IN (SELECT day FROM ({SCORED}) WHERE any_anomaly) AS confirmed
+  FROM ({_scored("SELECT * FROM running", "hour")}) WHERE any_anomaly"""
+
+_ISSUES = {f"missing.{c}": f"{c} IS NULL OR isnan({c})" if c == "price" else f"{c} IS NULL" for c in _COLS} | {
+    "negative_quantity": "quantity < 0", "cancelled": "starts_with(invoice, 'C')",
+    "zero_price": "price = 0", "negative_price": "price < 0"}
+_FEED = "WITH marked AS (SELECT *, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day FROM invoice_lines)" + "".join(
+    f" SELECT day, '{name}' AS metric, round(count_if({holds}) / count(*), 9) AS value FROM marked GROUP BY day UNION ALL"
+    for name, holds in _ISSUES.items()) + """
+  SELECT day, 'n_lines', count(*)::DOUBLE FROM marked GROUP BY day UNION ALL
+  SELECT day, 'repeated', round(sum(n - 1) / sum(n), 9)
+  FROM (SELECT COLUMNS(*), count(*) AS n FROM marked GROUP BY ALL) GROUP BY day"""
+FEED_QUALITY_SCORES_SQL = f"""
+  SELECT day AS load_day, metric, value, {_z('value')} AS zscore,
+         coalesce(round(abs({_z('value')}), 9) >= 2.5, false) AS anomaly
+  FROM (SELECT *, {_stats('value')} FROM ({_FEED})
+        WINDOW w AS (PARTITION BY metric, dayofweek(day) ORDER BY day ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))"""
+
+FLAGGED_DAY_CUSTOMER_GROUPS_SQL = f"""
+  WITH sold AS (SELECT *, CAST(invoice_ts AS DATE) AS day FROM invoice_lines
+                WHERE {_SALE} AND invoice_ts IS NOT NULL),
+  known AS (SELECT *, CASE WHEN customer_id IS NULL THEN 'guest'
+                           WHEN day = min(day) OVER (PARTITION BY customer_id) THEN 'new' ELSE 'returning' END AS g FROM sold),
+  figures AS (SELECT d.day, t.customer_group, count(DISTINCT customer_id)::BIGINT AS customers,
+                     count(DISTINCT invoice)::BIGINT AS orders, coalesce(sum(quantity), 0)::BIGINT AS quantity,
+                     coalesce(sum(quantity * price), 0)::DOUBLE AS revenue
+              FROM (SELECT DISTINCT day FROM sold) d
+              CROSS JOIN (SELECT unnest(['guest', 'new', 'returning']) AS customer_group) t
+              LEFT JOIN known k ON k.day = d.day AND k.g = t.customer_group GROUP BY ALL),
+  based AS (SELECT *, avg(customers) OVER w AS baseline_customers, avg(orders) OVER w AS baseline_orders,
+                   avg(quantity) OVER w AS baseline_quantity, avg(revenue) OVER w AS baseline_revenue FROM figures
+            WINDOW w AS (PARTITION BY customer_group, dayofweek(day) ORDER BY day
+                         ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+  SELECT based.*, pattern FROM based JOIN ({ANOMALY_PATTERN_SQL}) USING (day)"""

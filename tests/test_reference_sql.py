@@ -72,6 +72,10 @@ CASES = {
     "growth_adjusted_scores": R.GROWTH_ADJUSTED_SCORES_SQL,
     "shock_detection_grid": R.SHOCK_DETECTION_GRID_SQL,
     "flagged_day_revenue_drivers": R.FLAGGED_DAY_REVENUE_DRIVERS_SQL,
+    "flagged_day_customer_groups": R.FLAGGED_DAY_CUSTOMER_GROUPS_SQL,
+    "alert_episodes": R.ALERT_EPISODES_SQL,
+    "intraday_alerts": R.INTRADAY_ALERTS_SQL,
+    "feed_quality_scores": R.FEED_QUALITY_SCORES_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
