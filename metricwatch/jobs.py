@@ -15,7 +15,7 @@ from metricwatch.functions import columns as C
 from metricwatch.operators import (causes, customers, episodes, feed, history, intraday, narrative, profiling, reports,
                                    sales, scoring, subscriptions, tuning)
 from metricwatch.operators.sales import METRICS
-from metricwatch.plans import alerting, ingest
+from metricwatch.plans import alerting, ingest, replay
 from metricwatch.sources import landing
 from metricwatch.session import job_folder, read_table
 from metricwatch.store import Store
@@ -524,3 +524,9 @@ def intraday_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which the arriving lines themselves were unusual: doubled, incomplete or broken."""
     return feed.feed_quality_scores(_lines(spark, tables_dir))
+
+
+def alert_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each daily run of the alert job would have found new, or taken back, since the run before."""
+    return replay.alert_run_replay(_lines(spark, tables_dir), job_folder(spark, tables_dir, "alert_run_replay"),
+                                   account=ALERT_ACCOUNT)

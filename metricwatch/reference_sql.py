@@ -589,3 +589,19 @@ FLAGGED_DAY_CUSTOMER_GROUPS_SQL = f"""
             WINDOW w AS (PARTITION BY customer_group, dayofweek(day) ORDER BY day
                          ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
   SELECT based.*, pattern FROM based JOIN ({ANOMALY_PATTERN_SQL}) USING (day)"""
+
+# All columns but the summaries, whose wording is free.
+ALERT_RUN_REPLAY_SQL = f"""
+  WITH loads AS (SELECT *, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date FROM invoice_lines),
+  runs AS (SELECT load_date AS run_date, row_number() OVER (ORDER BY load_date) AS n
+           FROM (SELECT DISTINCT load_date FROM loads WHERE load_date IS NOT NULL)),
+  seen AS (SELECT run_date, CAST(invoice_ts AS DATE) AS day, coalesce(sum(quantity * price), 0)::DOUBLE AS revenue,
+                  count(DISTINCT invoice)::BIGINT AS orders, coalesce(sum(quantity), 0)::BIGINT AS quantity
+           FROM runs JOIN loads ON load_date <= run_date WHERE {_SALE} AND invoice_ts IS NOT NULL GROUP BY ALL),
+  flagged AS (SELECT n, day, concat_ws(',', CASE WHEN revenue_anomaly THEN 'revenue' END,
+                     CASE WHEN orders_anomaly THEN 'orders' END, CASE WHEN quantity_anomaly THEN 'quantity' END) AS names
+              FROM ({_scored("SELECT * FROM seen", "run_date")}) JOIN runs USING (run_date) WHERE any_anomaly)
+  SELECT run_date, coalesce(now.day, before.day) AS day, CASE WHEN now.day IS NULL THEN 'withdrawn' ELSE 'new' END AS change,
+         now.names AS flagged_metrics
+  FROM flagged now FULL JOIN (SELECT n + 1 AS n, day FROM flagged) before ON now.n = before.n AND now.day = before.day
+  JOIN runs ON runs.n = coalesce(now.n, before.n) WHERE now.day IS NULL OR before.day IS NULL"""
