@@ -8,6 +8,7 @@ built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 from re import _constants as kind
 from re import _parser as parser
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.llm.batches import free_name
+from metricwatch.llm.quality import bound
 from metricwatch.session import read_table
 
 
@@ -42,6 +44,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MOST_TEXTS = 64
+PART = 64
 
 
 def _texts(items) -> list[set[str] | None]:
@@ -119,24 +122,41 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return held.select("doc_id", met.alias("rules")).where(F.size("rules") > 0)
 
 
+def in_parts(items: Column, end: Callable[[Column, Column], Column],
+             make: Callable[[Column, Column], Column]) -> Column:
+    """``make(at, part)`` for successive parts of an array, where ``at`` is ``end`` of the part before.
+
+    Appending to an array or a text copies it, so long ones are built from short parts.
+    """
+    cut = lambda xs: F.transform(F.when(F.size(xs) > 0, F.sequence(F.lit(1), F.size(xs), F.lit(PART))),
+                                 lambda first: F.slice(xs, first, PART))
+    ends = lambda parts: F.aggregate(parts, F.array(F.lit(0)), lambda found, part: F.concat(
+        found, F.array(end(F.element_at(found, -1), part))))
+    return bound(bound(items, cut), lambda parts: bound(ends(parts), lambda at: F.transform(
+        parts, lambda part, n: make(F.get(at, n), part))))
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Places of a rule's matches: what lies between matches and the matches give the offsets."""
     between, found = F.split(text, rule.pattern), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    parts = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("hit"),
-                         checked.alias("checked"))
+    sizes = F.transform(F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("hit"),
+                                     checked.alias("checked")),
+                        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["hit"]).alias("hit"),
+                                           F.length(p["checked"]).alias("size")))
     none = F.array().cast("array<struct<start:int,rank:int,stop:int,size:int>>")
-    placed = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda a, p: F.struct(
-            (a["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("at"),
+
+    def place(at: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(at.alias("at"), none.alias("out")), lambda a, p: F.struct(
+            (a["at"] + p["gap"] + p["hit"]).alias("at"),
             F.concat(a["out"], F.array(F.struct(
-                (a["at"] + F.length(p["gap"])).alias("start"), F.lit(order).alias("rank"),
-                (a["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("stop"),
-                F.length(p["checked"]).alias("size")))).alias("out")),
-        lambda a: a["out"])
-    return F.when(F.rlike(text, F.lit(rule.pattern)),
-                  F.filter(placed, lambda s: s["size"] >= rule.least)).otherwise(none)
+                (a["at"] + p["gap"]).alias("start"), F.lit(order).alias("rank"),
+                (a["at"] + p["gap"] + p["hit"]).alias("stop"), p["size"].alias("size")))).alias("out")),
+            lambda a: a["out"])
+
+    end = lambda at, part: F.aggregate(part, at, lambda total, p: total + p["gap"] + p["hit"])
+    return F.when(F.rlike(text, F.lit(rule.pattern)), F.filter(
+        F.flatten(in_parts(sizes, end, place)), lambda s: s["size"] >= rule.least)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -164,14 +184,20 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents with each secret replaced by ``[SECRET]``; overlapping ones become one."""
     text = F.col("text")
-    cut = F.aggregate(
-        "secrets", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda a, s: F.struct(
-            F.when(s["start"] >= a["at"], F.concat(
-                a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("[SECRET]")))
-            .otherwise(a["out"]).alias("out"),
-            F.greatest(a["at"], s["stop"]).alias("at")),
-        lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
+    end = lambda at, part: F.greatest(at, F.array_max(F.transform(part, lambda s: s["stop"])))
+
+    def replace(at: Column, part: Column) -> Column:
+        """The text from ``at`` to the end of this part's secrets, without them."""
+        near = F.substring(text, at + 1, end(at, part) - at)
+        return bound(near, lambda near: F.aggregate(
+            part, F.struct(F.lit("").alias("out"), at.alias("at")), lambda a, s: F.struct(
+                F.when(s["start"] >= a["at"], F.concat(
+                    a["out"], F.substring(near, a["at"] - at + 1, s["start"] - a["at"]), F.lit("[SECRET]")))
+                .otherwise(a["out"]).alias("out"),
+                F.greatest(a["at"], s["stop"]).alias("at")), lambda a: a["out"]))
+
+    rest = F.substring(text, end(F.lit(0), F.col("secrets")) + 1, F.length(text))
+    cut = F.concat(F.array_join(in_parts(F.col("secrets"), end, replace), ""), rest)
     return find_secrets(docs, rules).withColumn(
         "text", F.when(F.size("secrets") > 0, cut).otherwise(text)).drop("secrets")
 
