@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
+from math import isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,7 +38,11 @@ CHROME_WORDS = set("ad ads advert adverts advertisement advertising banner bread
                    "comments consent cookie cookies disqus footer menu modal nav navbar navigation "
                    "newsletter notice popup promo promotion related share sharing sidebar social "
                    "sponsor sponsored subscribe".split())
-CONTAINERS = {"div", "section", "aside", "ul"}
+CONTAINERS = {"div", "section", "aside", "ul", "ol", "dl"}
+# Inside an article many of these words also name text, as in "social-history"; these don't, wherever they stand.
+CLEAR_WORDS = set("advert adverts advertisement advertising comment comments cookie cookies disqus newsletter "
+                  "signup sponsored subscribe".split())
+LINKED = set("articles content items links news pages posts products reading stories".split())
 OPEN, ARTICLE, TEMPLATE = range(3)
 
 
@@ -46,6 +51,12 @@ class Element(NamedTuple):
     part: int
 
 
+def is_chrome(name: str) -> bool:
+    """Whether a class or id inside an article tells of comments, links to other pages, adverts and the like."""
+    parts = set(re.split("[^a-z]+", name))
+    return name in CHROME_WORDS or bool(parts & CLEAR_WORDS) or "related" in parts and bool(parts & LINKED)
+
+
 def part_of(tag: str, attributes: str, outer: int) -> int:
     """Whether an element is article text, template or undecided."""
     if outer == TEMPLATE or tag in CHROME or HIDDEN.search(attributes):
@@ -55,7 +66,7 @@ def part_of(tag: str, attributes: str, outer: int) -> int:
     if tag in ("article", "main"):
         return TEMPLATE if hints & {"comment", "comments"} else ARTICLE
     if outer == ARTICLE:  # a heading or paragraph there is text, whatever its name
-        return TEMPLATE if tag in CONTAINERS and names & CHROME_WORDS else ARTICLE
+        return TEMPLATE if tag in CONTAINERS and any(map(is_chrome, names)) else ARTICLE
     if tag not in ("html", "body") and hints & CHROME_WORDS:
         return TEMPLATE
     if outer == OPEN and (tag == "header" or "header" in hints and tag == "div"):
@@ -112,24 +123,42 @@ def close(stack: list[Element], tag: str) -> None:
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Positions in ``a`` of a longest common subsequence of both lists."""
+    """Positions in ``a`` of a longest common subsequence of both lists.
+
+    A row of bits per line of ``a`` has a zero at each place of ``b`` where the subsequence grows. The way
+    back needs all rows, so only some are kept and the others are worked out again, block by block.
+    """
     head = 0
     while head < min(len(a), len(b)) and a[head] == b[head]:
         head += 1
-    places: dict[str, list[int]] = {}
-    for n in range(len(b) - 1, head - 1, -1):
-        places.setdefault(b[n], []).append(n)
-    # Increasing runs of places in b: the least end for each length, and the way back.
-    ends, last, back = [], [], {}
-    for i in range(head, len(a)):
-        for j in places.get(a[i], ()):
-            k = bisect_left(ends, j)
-            ends[k:k + 1], last[k:k + 1] = [j], [(i, j)]
-            back[i, j] = last[k - 1] if k else None
-    found, step = set(range(head)), last[-1] if last else None
-    while step:
-        found.add(step[0])
-        step = back[step]
+    found, a, b = set(range(head)), a[head:], b[head:]
+    wanted, places = set(a), {}
+    for n, line in enumerate(b):
+        if line in wanted:
+            places[line] = places.get(line, 0) | 1 << n
+    if not places:
+        return found
+
+    full, step = (1 << len(b)) - 1, isqrt(len(a)) + 1
+
+    def rows(row: int, lines: list[str]) -> Iterator[int]:
+        for line in lines:
+            yield row
+            grown = row & places.get(line, 0)
+            row = (row + grown | row - grown) & full
+        yield row
+
+    kept = list(islice(rows(full, a), 0, None, step))
+    column = len(b)
+    for block in reversed(range(len(kept))):
+        first = block * step
+        at = list(rows(kept[block], a[first:first + step]))
+        for n in reversed(range(len(at) - 1)):
+            while column and at[n + 1] >> column - 1 & 1:
+                column -= 1
+            if column and at[n] >> column - 1 & 1:
+                found.add(head + first + n)
+                column -= 1
     return found
 
 
