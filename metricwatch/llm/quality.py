@@ -14,13 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.llm.batches import stored
 from metricwatch.session import read_table
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
 BUCKETS = 1 << 14
-TRUSTED_DOCS = 20_000
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -98,7 +98,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     Counts cover every document. The result has a fixed length, whatever the corpus size.
     """
     marked = (docs.select("doc_id", words(F.col("text")).alias("words"))
-              .join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left"))
+              .join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left"))
     counts = (marked.select("trusted", F.explode(grams(F.col("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")))
     filled = (docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
@@ -111,12 +111,24 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Up to 20,000 documents labelled good and not toxic, chosen by the hash of their id.
+    """All documents labelled good and not toxic.
 
     ``counted`` tells whether a document gives shares or the limit."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    chosen = good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED_DOCS)
-    return chosen.withColumn("counted", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    return good.select("doc_id").distinct().withColumn("counted", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+
+
+def low_percentile(scores: DataFrame, share: float) -> float | None:
+    """The exact percentile of a table's one column; None where it has no values.
+
+    For a small ``share`` only the lowest values are sorted, so no task has to hold all of them.
+    """
+    name = scores.columns[0]
+    known = stored(scores).where(F.col(name).isNotNull())
+    place = share * max(known.count() - 1, 0)
+    below = int(place)
+    near = [r[0] for r in known.orderBy(name).offset(below).limit(2).collect()]
+    return near[0] + (place - below) * (near[-1] - near[0]) if near else None
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,13 +148,12 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return (rows.withColumn("words", words(F.col("text"))).withColumn("grams", grams(F.col("words")))
                 .withColumn("score", total / F.greatest(F.size("grams"), F.lit(1))).drop("grams"))
 
-    known = scored(docs.select("doc_id", "text").join(
-        F.broadcast(trusted.where("not counted").select("doc_id")), "doc_id"))
-    limit = known.agg(F.percentile("score", F.lit(TRUSTED_REJECTED))).first()[0]
+    known = scored(docs.select("doc_id", "text").join(trusted.where("not counted").select("doc_id"), "doc_id"))
+    limit = low_percentile(known.select("score"), TRUSTED_REJECTED)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (with_counts(scored(docs)).drop("words").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(limit or float("-inf")))))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(float("-inf") if limit is None else limit))))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
