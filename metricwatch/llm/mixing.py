@@ -7,7 +7,7 @@ word, which tells the language. A context predicts by how often the training tex
 more predictor learns along the text itself: what has followed the word before in this text so far.
 A gate, whether the word before is known in this place, picks the weights that mix the predictions
 in the logistic domain. The weights are refined every 64 bits along each text; those at its start are
-fitted to the beginnings of training texts, each predicted without its own counts.
+fitted to all bits of all training texts, each predicted without its own counts.
 
 The count tables and the list of frequent words have a fixed size, so they can be sent to every
 task whatever the corpus size. Rare words are looked up by a join.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metricwatch.llm.batches import map_rows, stored
+from metricwatch.llm.batches import stored
 from metricwatch.llm.quality import words
 from metricwatch.session import read_table
 
@@ -41,7 +41,8 @@ BLOCK_BITS = 64
 CHUNK = 1 << 15
 BITS_AT_ONCE = 1 << 21
 RATE = 0.002
-FIT_TEXTS, FIT_BITS = 512, 4096  # texts that the first weights are fitted to, and bits of each
+LEVELS = np.r_[0, np.sinh(np.linspace(-3.2, 3.2, 20))]  # predictions that the first weights are fitted to: unknown, then by size
+BORDERS = (LEVELS[1:-1] + LEVELS[2:]) / 2
 SEED = 42
 FOLDS, HELD_OUT = 5, 1
 ESCAPE, END, FIRST_WORD = 0, 1, 2
@@ -127,25 +128,37 @@ def own_odds(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return out
 
 
-def fitted_weights(bits: np.ndarray, own: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weights with the least loss on these bits, where the word before is not known and where it is.
+def level_of(odds: np.ndarray) -> np.ndarray:
+    """The nearest of ``LEVELS`` to each prediction; 0 only where nothing is known."""
+    return np.where(odds == 0, 0, 1 + np.searchsorted(BORDERS, odds)).astype(np.uint8)
 
-    The bits were counted too, so each is taken out of the counts that predict it.
+
+def levels_without_own(counts: np.ndarray) -> np.ndarray:
+    """For each context, slot and bit, the level of the prediction once that bit is taken out of the counts."""
+    levels = np.empty(counts.shape, np.uint8)
+    for bit in (0, 1):
+        for context, table in zip(levels, counts):
+            seen = table.copy()
+            seen[:, bit] = np.maximum(seen[:, bit] - 1, 0)
+            context[:, bit] = level_of(log_odds(seen))
+    return levels.reshape(len(counts), -1)
+
+
+def fitted_weights(cells: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Weights with the least loss on all bits, where the word before is not known and where it is.
+
+    ``seen`` says how many bits each cell has: those of one value with the same levels of prediction.
     """
-    x = np.empty((INPUTS, len(bits)))
-    x[0] = own
-    for k, slot in enumerate(slots):
-        seen = counts[k][slot]
-        seen[np.arange(len(bits)), bits.astype(np.int64)] -= 1
-        x[k + 1] = log_odds(seen)
+    places = np.unravel_index(cells, (*[len(LEVELS)] * INPUTS, 2))
+    x, ones = LEVELS[np.stack(places[:-1])], places[-1]
     weights = np.full((2, INPUTS), 1 / INPUTS)
     for gate, part in enumerate((x[-1] == 0, x[-1] != 0)):
-        inputs, ones, w = x[:, part], bits[part], weights[gate]
+        inputs, one, n, w = x[:, part], ones[part], seen[part], weights[gate]
         for _ in range(INPUTS):
             for _ in range(8):  # Newton's method, held near equal weights where there is little to learn from
                 p = 1 / (1 + np.exp(-np.clip(w @ inputs, -30, 30)))
-                slope = inputs @ (ones - p) - (w - 1 / INPUTS)
-                w += np.linalg.solve((inputs * (p * (1 - p))) @ inputs.T + np.eye(INPUTS), slope)
+                slope = inputs @ (n * (one - p)) - (w - 1 / INPUTS)
+                w += np.linalg.solve((inputs * (n * p * (1 - p))) @ inputs.T + np.eye(INPUTS), slope)
             if (w >= 0).all():
                 break
             # The code balances the counts, so a bit taken out seems to speak against its own context.
@@ -256,22 +269,38 @@ def add_up(held: list, sums: np.ndarray) -> None:
         held.clear()
 
 
-def first_weights(training: DataFrame, texts: int, model, counts: np.ndarray) -> np.ndarray:
-    """Fit the weights at the start of a text to about ``FIT_TEXTS`` training texts, chosen by hash."""
-    def start():
-        reader = Reader(*model.value)
+def first_weights(training: DataFrame, model, counts: np.ndarray) -> np.ndarray:
+    """Fit the weights at the start of a text to every bit of all training texts.
+
+    Tasks count the bits by their levels of prediction, so what is sent on has a fixed size.
+    """
+    without_own = training.sparkSession.sparkContext.broadcast(levels_without_own(counts))
+    shape = (*[len(LEVELS)] * INPUTS, 2)
 
-        def step(text):
-            bits, slots = reader.read(reader.symbols((text or "").encode().lower().split()))
-            yield bits[:FIT_BITS].tobytes(), np.stack(slots)[:, :FIT_BITS].tobytes()
-        return step
+    def count_cells(batches):
+        reader, tables = Reader(*model.value), without_own.value
+        sums = np.zeros(np.prod(shape), np.int64)
+        held, size = [], 0
+        for rows in batches:
+            for text in (t.as_py() for t in rows.column(0)):
+                bits, slots = reader.read(reader.symbols((text or "").encode().lower().split()))
+                cell = level_of(own_odds(bits, slots[-1])).astype(np.int32)
+                for table, slot in zip(tables, slots):
+                    cell *= len(LEVELS)
+                    cell += table.take(2 * slot + bits)
+                held.append(2 * cell + bits)
+                size += len(bits)
+                if size > BITS_AT_ONCE:
+                    sums += np.bincount(np.concatenate(held), minlength=len(sums))
+                    held, size = [], 0
+        if held:
+            sums += np.bincount(np.concatenate(held), minlength=len(sums))
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "n"])
 
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < (FIT_TEXTS << 30) // max(texts, 1)
-    rows = map_rows(training.where(chosen).distinct().select("text"), start, "bits binary, slots binary").collect()
-    bits = [np.zeros(0, bool), *(np.frombuffer(r.bits, bool) for r in rows)]
-    slots = [np.empty((CONTEXTS, 0), np.uint32), *(np.frombuffer(r.slots, np.uint32).reshape(CONTEXTS, -1) for r in rows)]
-    own = [own_odds(b, s[-1]) for b, s in zip(bits, slots)]
-    return fitted_weights(np.concatenate(bits), np.concatenate(own), np.concatenate(slots, axis=1), counts)
+    seen = (training.select("text").mapInArrow(count_cells, "cell long, n long")
+            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    return fitted_weights(*(seen.column(c).to_numpy() for c in ("cell", "n")))
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -296,7 +325,7 @@ def score(docs: DataFrame) -> DataFrame:
     code = prefix_code([rare_tokens, ends, *(n for _, n in top)])
     model = spark.sparkContext.broadcast(([w for w, _ in top], tuple(code)))
     bit_counts = count_bits(training, model)
-    weights = first_weights(training, ends, model, bit_counts)
+    weights = first_weights(training, model, bit_counts)
     odds = spark.sparkContext.broadcast(log_odds(bit_counts))
     logs = np.log10(np.array([1, ends, *(n for _, n in top)]) + 0.5)
     logs[ESCAPE] = 0  # rare words are added after their look-up
