@@ -48,8 +48,8 @@ def _typed(target: str, raw: Column, strict: bool) -> Column:
         return C.present_text(raw)
     parsed = parsers[target](raw)
     if strict:
-        parsed = F.when(present & parsed.isNull(),
-                        F.raise_error(F.concat(F.lit(f"cannot parse {target}: "), raw))).otherwise(parsed)
+        # In this form each value is parsed once.
+        parsed = F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"cannot parse {target}: "), raw)))
     return F.when(present, parsed)
 
 

@@ -116,3 +116,11 @@ def test_csv_keeps_line_breaks_and_refuses_bad_dates(spark, tmp_path):
     with pytest.raises(Exception, match="cannot parse invoice_ts"):
         read_transactions_csv(spark, str(bad)).collect()
     assert read_transactions_csv(spark, str(bad), strict=False).first().invoice_ts is None
+
+
+def test_csv_reader_parses_each_date_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Invoice,Quantity,InvoiceDate,Price\n1,2,2024-02-29 10:00:00,3.5\n2,2,2/29/2024 9:05,1\n")
+    lines = read_transactions_csv(spark, str(tmp_path)).select("invoice_ts")
+    assert [r[0] for r in lines.collect()] == [dt.datetime(2024, 2, 29, 10), dt.datetime(2024, 2, 29, 9, 5)]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(C._ISO_TS) == 1
