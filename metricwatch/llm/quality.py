@@ -21,6 +21,7 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
 BUCKETS = 1 << 14
+ID_MARKS = 1 << 25  # bits of the map that keeps other documents out of a join: 4 MB
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -92,15 +93,36 @@ def with_counts(docs: DataFrame) -> DataFrame:
     })
 
 
+def likely_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of all documents whose id is in ``ids`` and of hardly any other.
+
+    The ids are marked by hash in a bitmap of fixed size, which is sent to the documents. So a join
+    that decides exactly need not shuffle every text.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_MARKS))
+    place = F.bitmap_bit_position("slot")
+    marks = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(place).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number("slot") == F.col("part")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return docs.select("doc_id", "text", slot.alias("slot")).join(F.broadcast(marks), marked, "left_semi").drop("slot")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents whose id is in ``ids``."""
+    return likely_with_ids(docs, ids).join(ids, "doc_id", "left_semi")
+
+
 def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's share in the trusted documents to its share in all of them.
 
     Counts cover every document. The result has a fixed length, whatever the corpus size.
     """
-    marked = (docs.select("doc_id", words(F.col("text")).alias("words"))
-              .join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left"))
-    counts = (marked.select("trusted", F.explode(grams(F.col("words"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")))
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        buckets = texts.select(F.explode(grams(words(F.col("text")))).alias("bucket"))
+        return buckets.groupBy("bucket").agg(F.count("*").alias(name))
+
+    counts = counted(docs, "n").join(counted(with_ids(docs, trusted), "t"), "bucket", "left")
     filled = (docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
               .select("id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "t"))))
     total = filled.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
@@ -148,7 +170,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return (rows.withColumn("words", words(F.col("text"))).withColumn("grams", grams(F.col("words")))
                 .withColumn("score", total / F.greatest(F.size("grams"), F.lit(1))).drop("grams"))
 
-    known = scored(docs.select("doc_id", "text").join(trusted.where("not counted").select("doc_id"), "doc_id"))
+    known = scored(with_ids(docs, trusted.where("not counted").select("doc_id")))
     limit = low_percentile(known.select("score"), TRUSTED_REJECTED)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
