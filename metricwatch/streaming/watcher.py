@@ -61,6 +61,15 @@ def closed_days(lines: DataFrame, subs: DataFrame, allowance: str = DEFAULT_ALLO
     return per_day.select(*keys, _day_of(F.col("d.start")).alias("day"), "revenue", "orders", "quantity")
 
 
+def no_subscriptions(spark: SparkSession) -> DataFrame:
+    """An empty subscription log.
+
+    The limit tells Spark that it is empty. Were its size unknown, every line would be shuffled by
+    country, and then by product, to be joined with nothing.
+    """
+    return spark.createDataFrame([], NO_SUBSCRIPTIONS).limit(0)
+
+
 class ClosedDaySink:
     """Append each batch of closed days to a table partitioned by batch, then alert."""
 
@@ -114,7 +123,7 @@ def start_watcher(lines: DataFrame, store: str, checkpoint: str, *,
     """Start the watcher on a streaming DataFrame of invoice lines."""
     log = subscription_log
     if log is None:
-        log = lines.sparkSession.createDataFrame([], NO_SUBSCRIPTIONS)
+        log = no_subscriptions(lines.sparkSession)
     writer = (closed_days(lines, subscriptions.active_subscriptions(log), allowance).writeStream.outputMode("append")
               .foreachBatch(ClosedDaySink(store, subscription_log))
               .option("checkpointLocation", checkpoint))

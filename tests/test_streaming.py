@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from metricwatch.operators import sales
+from metricwatch.operators import sales, subscriptions
 from metricwatch.store import Store
+from metricwatch.streaming import watcher
 from metricwatch.streaming.alerts import read_alerts, start_subscription_watch
 from metricwatch.streaming.daily import DailyUpsert, read_daily, read_scores, start_daily_stream
 from metricwatch.streaming.landing import LandingUpsert, read_quarantine, read_valid
@@ -148,3 +149,12 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, store):
         (3, dt.date(2024, 1, 29), dt.datetime(2024, 1, 31), "quantity", "preview")]
     cuts = [dt.datetime(2024, 1, 16, 12), dt.datetime(2024, 1, 30, 13), dt.datetime(2024, 1, 31)]
     assert _watched(spark, f"{store}/parts", lines, cuts, log) == once
+
+
+def test_watcher_without_subscriptions_shuffles_no_lines_by_country(spark, store):
+    spark.createDataFrame([], LINE_SCHEMA).write.parquet(store)
+    days = watcher.closed_days(spark.readStream.schema(LINE_SCHEMA).parquet(store),
+                               subscriptions.active_subscriptions(watcher.no_subscriptions(spark)))
+    plan = spark._jvm.PythonSQLUtils.explainString(days._jdf.queryExecution(), "simple")
+    assert "StateStoreSave" in plan
+    assert "SortMergeJoin" not in plan and "hashpartitioning(country" not in plan
