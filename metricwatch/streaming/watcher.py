@@ -48,11 +48,13 @@ def closed_days(lines: DataFrame, subs: DataFrame, allowance: str = DEFAULT_ALLO
     """Streaming daily metrics of the overall and every watched series, emitted once per day
     when the watermark closes it."""
     keys = subscriptions.SERIES_KEYS
-    sales = (subscriptions.with_series(keep_sales(lines).where(F.col("invoice_ts").isNotNull()), subs)
-             .select(*keys, event_time().alias("event_time"), "invoice",
+    # Time and revenue are worked out once for each line, before it is repeated for its series.
+    sales = (keep_sales(lines).where(F.col("invoice_ts").isNotNull())
+             .select("country", "stock_code", event_time().alias("event_time"), "invoice",
                      C.exact_revenue().alias("rev"), "quantity")
              .withWatermark("event_time", allowance))
-    per_invoice = (sales.groupBy(*keys, F.window("event_time", "1 day").alias("w"), "invoice")
+    per_invoice = (subscriptions.with_series(sales, subs)
+                   .groupBy(*keys, F.window("event_time", "1 day").alias("w"), "invoice")
                    .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("qty")))
     per_day = (per_invoice.groupBy(*keys, F.window(F.window_time("w"), "1 day").alias("d"))
                .agg((F.coalesce(F.sum("rev"), F.lit(0)).cast("double")).alias("revenue"),
