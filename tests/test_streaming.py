@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.operators import sales, subscriptions
 from metricwatch.store import Store
-from metricwatch.streaming import watcher
+from metricwatch.streaming import alerts, watcher
 from metricwatch.streaming.alerts import read_alerts, start_subscription_watch
 from metricwatch.streaming.daily import DailyUpsert, read_daily, read_scores, start_daily_stream
 from metricwatch.streaming.landing import LandingUpsert, read_quarantine, read_valid
@@ -158,3 +158,12 @@ def test_watcher_without_subscriptions_shuffles_no_lines_by_country(spark, store
     plan = spark._jvm.PythonSQLUtils.explainString(days._jdf.queryExecution(), "simple")
     assert "StateStoreSave" in plan
     assert "SortMergeJoin" not in plan and "hashpartitioning(country" not in plan
+
+
+def test_lines_are_prepared_before_they_are_repeated_for_their_series(spark, store):
+    spark.createDataFrame([], LINE_SCHEMA).write.parquet(store)
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(store)
+    subs = spark.createDataFrame([("country", "X")], "series_kind string, series_key string")
+    for days, prepared in ((watcher.closed_days(lines, subs), "EventTimeWatermark"), (alerts.closed_days(lines, subs), "Expand")):
+        plan = spark._jvm.PythonSQLUtils.explainString(days._jdf.queryExecution(), "simple")
+        assert 0 < plan.index("Generate") < plan.index(prepared)
