@@ -8,6 +8,7 @@ a bucket, so a batch is a full rectangle and no sequence crosses documents.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,12 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(spec: str) -> WordTokenizer:
+    """One tokenizer for each Python process, so that a task finds the words that earlier ones have met."""
+    return WordTokenizer(spec)
+
+
 def cut_points(n: int, longest: int = MAX_LENGTH) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` tokens, longest first; ``longest`` is a power
     of two."""
@@ -74,7 +81,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH,
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        tokenizer = WordTokenizer(spec)
+        tokenizer = word_tokenizer(spec)
 
         def step(doc_id, text):
             ids = tokenizer.encode(text or "") + end
