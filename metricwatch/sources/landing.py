@@ -50,40 +50,28 @@ def distinct_lines(landing: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
-def _parsed_ok(raw: Column, parsed: Column) -> Column:
-    return C.is_missing_text(raw) | parsed.isNotNull()
-
-
 def check_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every counted line and give the reason it is rejected, or null when valid.
 
     Columns named in ``keep`` are carried through unchanged.
     """
-    q = C.parse_whole_number("quantity")
-    ts = C.parse_invoice_date("invoice_date")
-    p = C.parse_decimal_number("price")
-    cid = C.parse_customer_id("customer_id")
-    header = ((F.col("invoice") == "Invoice") & (F.col("invoice_date") == "InvoiceDate"))
-    reason = (F.when(header, F.lit(HEADER))
-              .when(~_parsed_ok(F.col("quantity"), q), F.lit(BAD_QUANTITY))
-              .when(~_parsed_ok(F.col("invoice_date"), ts), F.lit(BAD_INVOICE_DATE))
-              .when(~_parsed_ok(F.col("price"), p), F.lit(BAD_PRICE))
-              .when(~_parsed_ok(F.col("customer_id"), cid), F.lit(BAD_CUSTOMER_ID)))
-    checked = lines.select(
-        "file_name", "line_no", "delivered_at",
-        *[C.present_text(c).alias(c) for c in ("invoice", "stock_code", "description")],
-        F.when(~C.is_missing_text("quantity"), q).alias("quantity"),
-        F.when(~C.is_missing_text("invoice_date"), ts).alias("invoice_ts"),
-        F.when(~C.is_missing_text("price"), p).alias("price"),
-        F.when(~C.is_missing_text("customer_id"), cid).alias("customer_id"),
-        C.present_text("country").alias("country"),
-        reason.alias("reason"), *keep,
-        *[F.col(c).alias(f"_raw_{c}") for c in ("quantity", "invoice_date", "price", "customer_id")])
-    raw_value = (F.when(F.col("reason") == BAD_QUANTITY, F.col("_raw_quantity"))
-                 .when(F.col("reason") == BAD_INVOICE_DATE, F.col("_raw_invoice_date"))
-                 .when(F.col("reason") == BAD_PRICE, F.col("_raw_price"))
-                 .when(F.col("reason") == BAD_CUSTOMER_ID, F.col("_raw_customer_id")))
-    return checked.select(*TYPED_COLUMNS, "reason", raw_value.alias("raw_value"), *keep)
+    ids = ("file_name", "line_no", "delivered_at")
+    parsers = {"quantity": (C.parse_whole_number, "quantity", BAD_QUANTITY),
+               "invoice_date": (C.parse_invoice_date, "invoice_ts", BAD_INVOICE_DATE),
+               "price": (C.parse_decimal_number, "price", BAD_PRICE),
+               "customer_id": (C.parse_customer_id, "customer_id", BAD_CUSTOMER_ID)}
+    # In steps, so that each field is parsed once, however often its value is used.
+    present = lines.select(*ids, *keep, *[C.present_text(c).alias(f"_raw_{c}") for c in RAW_FIELDS])
+    typed = present.select("*", *[parse(f"_raw_{c}").alias(f"_typed_{c}") for c, (parse, _, _) in parsers.items()])
+    header = (F.col("_raw_invoice") == "Invoice") & (F.col("_raw_invoice_date") == "InvoiceDate")
+    failed = {c: F.col(f"_raw_{c}").isNotNull() & F.col(f"_typed_{c}").isNull() for c in parsers}
+    reason, raw_value = F.when(header, F.lit(HEADER)), F.when(header, F.lit(None).cast("string"))
+    for c, (_, _, bad) in parsers.items():
+        reason, raw_value = reason.when(failed[c], F.lit(bad)), raw_value.when(failed[c], F.col(f"_raw_{c}"))
+    values = {c: F.col(f"_raw_{c}") for c in ("invoice", "stock_code", "description", "country")}
+    values |= {name: F.col(f"_typed_{c}") for c, (_, name, _) in parsers.items()}
+    return typed.select(*[F.col(c) if c in ids else values[c].alias(c) for c in TYPED_COLUMNS],
+                        reason.alias("reason"), raw_value.alias("raw_value"), *keep)
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:

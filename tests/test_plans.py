@@ -7,6 +7,7 @@ import re
 import pytest
 
 from metricwatch import jobs
+from metricwatch.sources import landing
 
 
 def _formatted(df) -> str:
@@ -56,3 +57,10 @@ def test_scoring_shuffles_three_times(spark, data_dir):
 def test_samples_limit_rows_before_the_shuffle(spark, data_dir):
     plan = _final_plan(jobs.quality_samples(spark, f"{data_dir}/sf0.001"))
     assert _count(plan, "WindowGroupLimit") == 2
+
+
+def test_each_landed_field_is_parsed_once(spark):
+    lines = spark.range(1).selectExpr("'a.csv' file_name", "id line_no", "current_timestamp() delivered_at",
+                                      *[f"cast(id as string) {c}" for c in landing.RAW_FIELDS])
+    plan = landing.check_lines(lines)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 5  # two formats of dates, one of each other field
