op12_collocations: write out only phrases made of frequent pairs and triples

Symptom: The search for collocations shuffled and computed more for each GB of text as the corpus grew.
Evidence: From 0.10 to 0.51 GB the shuffle rose from 182 to 1415 MB (power 1.28) and CPU seconds with power 1.15. Candidate pairs took 889 MB of it and rose 8 times, phrases of 3 to 5 words 15 times, for 5 times the text. Nearly all of them turned out to be rare.
Fix: Pairs, and then triples of frequent pairs, are counted by a 32-bit hash. Text is written out and shuffled only for words and for phrases whose pairs and triples may be frequent. The texts are still read three times, and the final counts are exact.
Effect: at 0.6 GB of input CPU 845 -> 716 s, shuffle 1.52 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 638 MB; at 6 GB of input CPU 10173 -> 5925 s, shuffle 19.70 -> 13.50 GB, spill 16.63 -> 0.00 GB, read 18.17 -> 18.21 GB, longest task 121 -> 59 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 0.6 GB of input CPU 410 -> 340 s, shuffle 0.33 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 170 -> 302 MB.

@@ -1,8 +1,9 @@
 """Find the phrases whose words occur together more often than chance has it.
 
-Words are counted first, then pairs of words, then longer phrases. A phrase can be frequent only if all
-words and pairs inside it are, so a compact filter made from these decides which ones a task counts at
-all; what the filter lets through by mistake is counted and dropped.
+A phrase can be frequent only if all shorter ones inside it are. So the texts are read three times: pairs of words
+are counted first, then triples made of frequent pairs, both by a short hash. A compact filter made from these
+counts decides which phrases the last reading writes out and counts beside the words; what the filter lets through
+by mistake is counted and dropped.
 
 The frequent phrases then are sorted streams of counts: by their first words and by their last
 ones. Merge joins read two such streams in step, to find the count of each part that a phrase can be cut
@@ -27,6 +28,7 @@ from metricwatch.session import read_table
 LONGEST = 5
 LEAST_COUNT = 100
 REPORTED = 2000
+CODE_BITS = 32  # so much of a hash is shuffled
 FILTER_BITS = 27  # the filter has 2**27 places of one bit, 16 MB, whatever the size of the corpus
 CHARS_AT_ONCE = 1 << 23
 END = b"\xff"  # ends a piece; no UTF-8 text has this byte
@@ -41,8 +43,10 @@ def phrase_hash(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * FACTOR
 
 
-def filter_place(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - FILTER_BITS)
+def passes(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes have a bit in the filter ``frequent``."""
+    place = hashes >> np.uint64(64 - FILTER_BITS)
+    return (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def tokens_of(texts: list[tuple[str, str | None]]) -> tuple[np.ndarray, np.ndarray, pa.Array, list]:
@@ -63,115 +67,121 @@ def tokens_of(texts: list[tuple[str, str | None]]) -> tuple[np.ndarray, np.ndarr
     return coded.indices.to_numpy().astype(np.int64), np.r_[0, lang], coded.dictionary, list(by_lang)
 
 
-def phrases_of(texts: list[tuple[str, str | None]], lengths: range,
-               frequent: np.ndarray | None = None) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray]]:
-    """Number of words, languages, phrases and their counts in these texts, for each of ``lengths``.
+def places_of(token: np.ndarray, lang: np.ndarray, vocabulary: pa.Array, names: list, longest: int,
+              known: int = 1, frequent: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the phrases of 1 word, 2 words and so on up to ``longest`` begin, and their hashes.
 
-    ``frequent`` has a bit for the hash of every frequent phrase that is one word shorter than the
-    shortest of ``lengths``. Only phrases made up of such ones are counted.
+    ``frequent`` has a bit for the hash of every frequent phrase of 2 to ``known`` words. Phrases with such a part
+    that has none are left out.
+    """
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
+    seeds = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
+    start = np.flatnonzero(token)
+    running = phrase_hash(seeds[lang[start]], hashes[token[start]])
+    for words in range(1, longest + 1):
+        if words > 1:  # a phrase goes on where the next one of the same length begins a word later
+            begins = np.zeros(len(token), bool)
+            begins[start] = True
+            on = begins[start + 1]
+            start = start[on]
+            running = phrase_hash(running[on], hashes[token[start + words - 1]])
+        if 1 < words <= known:
+            on = passes(frequent, running)
+            start, running = start[on], running[on]
+        yield start, running
+
+
+def phrases_of(texts: list[tuple[str, str | None]], longest: int, known: int,
+               frequent: np.ndarray) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray]]:
+    """Number of words, languages, phrases and their counts in these texts, as far as :func:`places_of` has them.
+
+    The number of all words comes first, under ALL_WORDS.
     """
     token, lang, vocabulary, names = tokens_of(texts)
-    start, shorter = np.flatnonzero(token), lengths[0] - 1
-    passed = np.ones(len(token) + 1, bool)  # at the end of a piece all go on, as only words start a phrase
-    if shorter:
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
-        seeds = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
-        running = phrase_hash(seeds[lang[start]], hashes[token[start]])
-        for n in range(1, shorter):
-            on = token[start + n] > 0
-            start, running = start[on], phrase_hash(running[on], hashes[token[start[on] + n]])
-        place = filter_place(running)
-        passed[:] = False
-        passed[start] = frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-        start = start[passed[start]]
-    group = lang[start]  # one number for each phrase of a language, as far as it is read
-    for n in range(shorter):
-        group = numbered(group * len(vocabulary) + token[start + n])
-    for words in lengths:
-        if shorter:
-            on = passed[start + words - shorter]
-            start, group = start[on], group[on]
-        group = group * len(vocabulary) + token[start + words - 1]
-        _, first, group, counts = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
+    langs = pa.array(names, pa.string())
+    totals = np.bincount(lang[token > 0], minlength=len(names))
+    some = np.flatnonzero(totals)
+    yield 1, langs.take(pa.array(some)), pa.array([ALL_WORDS] * len(some), pa.string()), totals[some]
+
+    number = lang.copy()  # of the phrase that begins at each place, as far as it is read; begins with the language
+    for words, (start, _) in enumerate(places_of(token, lang, vocabulary, names, longest, known, frequent), 1):
+        group = number[start] * len(vocabulary) + token[start + words - 1]
+        _, first, number[start], counts = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
         one = start[first]
         columns = [vocabulary.take(pa.array(token[one + n])) for n in range(words)]
         phrases = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary()))
-        yield words, pa.array(names, pa.string()).take(pa.array(lang[one])), phrases.cast(pa.string()), counts
-
-
-def numbered(values: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal where the values are."""
-    return np.unique(values, return_inverse=True)[1]
-
-
-def counted(docs: DataFrame, lengths: range, frequent: np.ndarray | None) -> DataFrame:
-    """(lang, words, phrase, n) of the phrases of these lengths, and the number of all words under ALL_WORDS."""
+        yield words, langs.take(pa.array(lang[one])), phrases.cast(pa.string()), counts
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, str | None]]]:
+    """Lists of (lang, text) with about CHARS_AT_ONCE characters each."""
+    held, size = [], 0
+    for batch in batches:
+        for row in zip(*batch.columns):
+            lang, text = (v.as_py() for v in row)
+            held.append((lang, text))
+            size += len(text or "")
+            if size > CHARS_AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def frequent_codes(docs: DataFrame, least: int, longest: int, known: int = 1,
+                   frequent: np.ndarray | None = None) -> DataFrame:
+    """The first CODE_BITS of the hashes of frequent phrases with more than ``known`` words and up to ``longest``."""
     kept = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(held: list) -> Iterator[pa.RecordBatch]:
-        for words, langs, phrases, counts in phrases_of(held, lengths, kept.value):
-            columns = [langs, pa.array(np.full(len(langs), words, np.int32)), phrases, pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "n"])
-            if words == 1:
-                total = pa.table(columns, names=["lang", "words", "phrase", "n"]).group_by("lang").aggregate([("n", "sum")])
-                one, none = (pa.array([v] * len(total), t) for v, t in ((1, pa.int32()), (ALL_WORDS, pa.string())))
-                yield from pa.table([total["lang"], one, none, total["n_sum"]],
-                                    names=["lang", "words", "phrase", "n"]).to_batches()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for row in zip(*batch.columns):
-                lang, text = (v.as_py() for v in row)
-                held.append((lang, text))
-                size += len(text or "")
-                if size > CHARS_AT_ONCE:
-                    yield from count(held)
-                    held, size = [], 0
-        if held:
-            yield from count(held)
-
-    return (docs.mapInArrow(run, "lang string, words int, phrase string, n long")
-            .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(batches):
+            for words, (_, hashes) in enumerate(places_of(*tokens_of(held), longest, known, kept.value), 1):
+                if words > known:
+                    codes, counts = np.unique((hashes >> np.uint64(64 - CODE_BITS)).view(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["code", "n"])
+
+    # Few phrases come again in the next texts of a task, so adding them up before the shuffle would only fill memory.
+    return (docs.mapInArrow(count, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select("code"))
 
 
-def filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for the hash of each phrase, in a table of fixed size."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = np.empty(batch.num_rows, np.uint64)
-            for n, (lang, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                running = np.array([xxhash.xxh3_64_intdigest(lang)], np.uint64)
-                for word in phrase.encode().split(b" "):
-                    running = phrase_hash(running, np.array([xxhash.xxh3_64_intdigest(word)], np.uint64))
-                hashes[n] = running[0]
-            place = filter_place(hashes)
-            bits = np.uint64(1) << (place & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).view(np.int64)), pa.array(bits.view(np.int64))],
-                                             names=["place", "bits"])
-
-    found = (phrases.select("lang", "phrase").mapInArrow(places, "place long, bits long")
-             .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+def filter_of(codes: DataFrame) -> np.ndarray:
+    """A bit for each code, in a table of fixed size."""
+    place = F.shiftright("code", CODE_BITS - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = (codes.select(F.shiftright(place, 6).alias("place"), bit.alias("bit"))
+             .groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     table[found.column("place").to_numpy()] = found.column("bits").to_numpy()
     return table.view(np.uint8)
 
 
+def counted(docs: DataFrame, longest: int, known: int, frequent: np.ndarray) -> DataFrame:
+    """(lang, words, phrase, n) of the phrases that pass ``frequent``, and the number of all words under ALL_WORDS."""
+    kept = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(batches):
+            for words, langs, phrases, counts in phrases_of(held, longest, known, kept.value):
+                columns = [langs, pa.array(np.full(len(langs), words, np.int32)), phrases, pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "n"])
+
+    return (docs.mapInArrow(count, "lang string, words int, phrase string, n long")
+            .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")))
+
+
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, words, phrase, n) of all phrases of up to ``longest`` words found ``least`` times or more.
 
-    Each language also has its number of words, under ALL_WORDS. ``lang`` null counts as ``und``.
+    Pairs are always among them. Each language also has its number of words, under ALL_WORDS. ``lang`` null
+    counts as ``und``.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    found, frequent = None, None
-    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
-        if lengths:
-            some = (F.col("n") >= least) | (F.col("phrase") == ALL_WORDS)
-            level = stored(counted(docs, lengths, frequent).where(some))
-            found = level if found is None else found.unionByName(level)
-            if lengths[-1] < longest:
-                frequent = filter_of(level.where(F.col("phrase") != ALL_WORDS))
-    return found
+    frequent, known = filter_of(frequent_codes(docs, least, 2)), 2
+    if longest > 2:
+        frequent, known = frequent | filter_of(frequent_codes(docs, least, 3, known, frequent)), 3
+    some = (F.col("n") >= least) | (F.col("phrase") == ALL_WORDS)
+    return stored(counted(docs, max(longest, 2), known, frequent).where(some))
 
 
 def beside(stream: DataFrame, other: DataFrame, part: str, name: str, how: str = "inner") -> DataFrame:

@@ -55,3 +55,12 @@ def test_counts_do_not_depend_on_how_texts_are_gathered(spark, monkeypatch):
     monkeypatch.setattr(collocations, "CHARS_AT_ONCE", 50)
     found = {tuple(r) for r in collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), least=4).collect()}
     assert found == plain_collocations(rows, least=4)
+
+
+def test_long_phrases_are_written_out_only_if_their_triples_are_frequent(spark):
+    rows = [("en", text) for text in ["a b", "b c", "c d", "x y z x y"] * 5 + ["a b c d", None]]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    frequent = collocations.filter_of(collocations.frequent_codes(docs, 5, 2))
+    frequent |= collocations.filter_of(collocations.frequent_codes(docs, 5, 3, 2, frequent))
+    found = collocations.counted(docs, 5, 3, frequent).where("words > 2").collect()
+    assert {(r.phrase, r.n) for r in found} == {(p, 5) for p in ("x y z", "y z x", "z x y", "x y z x", "y z x y", "x y z x y")}
