alert_episodes: deal out product lines once and daily rows once

Symptom: Joining flagged days into episodes shuffled about eight times the bytes it read.
Evidence: Over 9.0 million lines 491 MB were written to shuffles. Product lines were shuffled by product, day and invoice (214 MB) and again by product and day (103 MB); the daily rows then three times for the windows (43, 47 and 51 MB).
Fix: Product lines go to their product and day at once, where an order is counted wherever the invoice changes. Daily rows are dealt out by series once, which serves all windows, and the baseline mean comes from the scoring itself instead of a second window. Nothing new is broadcast.
Effect: at 1 GB of input CPU 917 -> 697 s, shuffle 3.71 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 872 -> 508 MB; at 6 GB of input CPU 3478 -> 2697 s, shuffle 20.94 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 794 -> 707 s, shuffle 3.37 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 638 -> 508 MB.

@@ -27,15 +27,17 @@ def alert_episodes(lines: DataFrame, window: int = scoring.DEFAULT_WINDOW,
     markets = sales.invoice_totals(lines, ["country"])
     shop = _series(sales.daily_from_invoices(markets), "overall")
     daily = (shop.unionByName(_series(sales.daily_from_invoices(markets, ["country"]), "country"))
-             .unionByName(_series(sales.daily_metrics(lines, ["stock_code"]), "stock_code")))
-    scored = scoring.score(daily, METRICS, keys=SERIES, window=window, threshold=threshold, with_weekday_name=False)
-    before = Window.partitionBy(*SERIES, F.dayofweek("day")).orderBy("day").rowsBetween(-window, -1)
+             .unionByName(_series(sales.daily_metrics(lines, ["stock_code"], one_shuffle=True), "stock_code")))
+    # A series has one row a day at most. With all of them in one place, every window below finds its rows there.
+    daily = daily.repartition(*SERIES)
+    scored = scoring.score(daily, METRICS, keys=SERIES, window=window, threshold=threshold, with_weekday_name=False,
+                           baselines=["revenue"])
     so_far = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     size = lambda m: F.round(F.abs(F.col(f"{m}_zscore")), 9)
     peak = F.array_min(F.array(*[F.when(F.col(f"{m}_zscore").isNotNull(), F.struct(
         (-size(m)).alias("size"), "day", F.lit(n).alias("place"), F.lit(m).alias("metric"),
         F.col(f"{m}_zscore").alias("zscore"))) for n, m in enumerate(METRICS)]))
-    flagged = (scored.withColumn("excess", F.col("revenue") - F.avg("revenue").over(before))
+    flagged = (scored.withColumn("excess", F.col("revenue") - F.col("revenue_baseline"))
                .withColumn("episode", F.count_if(~F.col("any_anomaly")).over(so_far)).where("any_anomaly")
                .select(*SERIES, "day", "episode", "excess", peak.alias("peak")))
     # One row for each flagged day of the shop, so no larger than the calendar.

@@ -42,7 +42,7 @@ def with_day(lines: DataFrame, ts: str = "invoice_ts") -> DataFrame:
 
 
 def daily_metrics(lines: DataFrame, keys: Sequence[str] = (), *, approx_orders: bool = False,
-                  sales_only: bool = True) -> DataFrame:
+                  sales_only: bool = True, one_shuffle: bool = False) -> DataFrame:
     """One row per (keys, day) with a sale: revenue, distinct orders and quantity.
 
     Lines without a timestamp belong to no day. Revenue ignores lines whose quantity or
@@ -52,6 +52,10 @@ def daily_metrics(lines: DataFrame, keys: Sequence[str] = (), *, approx_orders:
     With ``approx_orders`` the distinct count comes from a mergeable HLL sketch, which
     drops the (day, invoice) shuffle of the exact count: the plan then shuffles one
     partial sketch per day and task instead of one row per invoice.
+
+    With ``one_shuffle`` the lines themselves are dealt out by series and day, and orders are counted where the
+    invoice changes. This suits keys that an invoice seldom repeats, such as products: adding up each invoice
+    first would save few rows there, and a second shuffle would follow. Each day of a series has to fit in one task.
     """
     keys = list(keys)
     src = keep_sales(lines) if sales_only else lines
@@ -65,6 +69,10 @@ def daily_metrics(lines: DataFrame, keys: Sequence[str] = (), *, approx_orders:
     if approx_orders:
         # lgConfigK 14 keeps the relative error near 0.8% and stays exact for small days.
         orders = F.hll_sketch_estimate(F.hll_sketch_agg("invoice", 14))
+    elif one_shuffle:
+        previous = F.lag("invoice").over(Window.partitionBy(*keys, "day").orderBy(F.asc_nulls_first("invoice")))
+        src = src.withColumn("_new", ~F.col("invoice").eqNullSafe(previous))
+        orders = F.count_if("_new")
     else:
         orders = F.count_distinct("invoice")
     return src.groupBy(*keys, "day").agg(

@@ -119,11 +119,12 @@ def _clean(m: str) -> Column:
 def score(daily: DataFrame, metrics: Sequence[str] = METRICS, *, keys: Sequence[str] = (),
           window: int = DEFAULT_WINDOW, threshold: float | Column = DEFAULT_THRESHOLD,
           min_history: int = MIN_HISTORY, by_weekday: bool = True,
-          with_weekday_name: bool = True) -> DataFrame:
+          with_weekday_name: bool = True, baselines: Sequence[str] = ()) -> DataFrame:
     """Score and flag each metric independently, then add ``any_anomaly``.
 
     Output keeps the input columns and adds ``day_of_week`` (when ``with_weekday_name``), then
-    ``<m>_zscore`` and ``<m>_anomaly`` per metric and ``any_anomaly``. With
+    ``<m>_zscore`` and ``<m>_anomaly`` per metric, ``<m>_baseline``, the mean that it was compared with, for
+    each metric in ``baselines``, and ``any_anomaly``. With
     ``by_weekday=False`` the frame is the previous rows of any weekday (the plain rolling
     baseline). The result does not depend on input row order.
     """
@@ -133,12 +134,14 @@ def score(daily: DataFrame, metrics: Sequence[str] = METRICS, *, keys: Sequence[
     stats = [c for m in metrics for c in frame_stats(F.col(f"_x_{m}"), frame, m)]
     with_stats = cleaned.select("*", *stats)
     zs = [zscore_from(F.col(f"_x_{m}"), m, min_history).alias(f"{m}_zscore") for m in metrics]
-    scored = with_stats.select(*daily.columns, *zs)
+    means = [F.col(f"_mean_{m}").alias(f"{m}_baseline") for m in baselines]
+    scored = with_stats.select(*daily.columns, *zs, *means)
     out = [F.col(c) for c in daily.columns]
     if with_weekday_name:
         out.append(C.weekday_name("day").alias("day_of_week"))
     for m in metrics:
         out += [F.col(f"{m}_zscore"), flag(f"{m}_zscore", threshold).alias(f"{m}_anomaly")]
+    out += [F.col(f"{m}_baseline") for m in baselines]
     any_flag = reduce(lambda a, b: a | b, [F.col(f"{m}_anomaly") for m in metrics])
     return scored.select(*out).withColumn("any_anomaly", any_flag)
 

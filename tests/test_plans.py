@@ -54,6 +54,13 @@ def test_scoring_shuffles_three_times(spark, data_dir):
     assert _count(plan, "Exchange") == 3, plan
 
 
+def test_episodes_shuffle_product_lines_once_and_daily_rows_once(spark, data_dir):
+    plan = _formatted(jobs.alert_episodes(spark, f"{data_dir}/sf0.001"))
+    dealt_by = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert {keys for keys in dealt_by if "stock_code" in keys or "series" in keys} == {
+        "stock_code, day", "series_kind, series_value"}
+
+
 def test_samples_limit_rows_before_the_shuffle(spark, data_dir):
     plan = _final_plan(jobs.quality_samples(spark, f"{data_dir}/sf0.001"))
     assert _count(plan, "WindowGroupLimit") == 2

@@ -132,6 +132,18 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     assert a == b
 
 
+def test_daily_rows_are_the_same_with_one_shuffle(spark):
+    days = [dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 17), dt.datetime(2024, 1, 2), None]
+    rows = [(invoice, code, ts, 2, price) for invoice, code, ts, price in itertools.product(
+        ["1", "2", "", "C3", None], ["a", "b", None], days, [1.5, None])]
+    rows += [*rows[::2], ("4", "c", days[0], None, None), (None, "d", days[0], 1, 1.0)]
+    lines = spark.createDataFrame(rows, "invoice string, stock_code string, invoice_ts timestamp_ntz, quantity long, price double")
+    for keys in ([], ["stock_code"]):
+        usual, found = (sales.daily_metrics(lines.repartition(3), keys, one_shuffle=once).collect() for once in (False, True))
+        assert len(found) == (8 if keys else 2)
+        assert sorted(map(str, found)) == sorted(map(str, usual))
+
+
 def test_appending_later_days_keeps_earlier_scores(spark):
     values = [10, 20, 30, 50, 40, 45, 60, 20]
     short = {r["day"]: r["revenue_zscore"] for r in scoring.score(_series(spark, values), ["revenue"]).collect()}
